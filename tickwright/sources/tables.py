@@ -45,8 +45,8 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def read_stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` as a stream of arriving Parquet files with its fixed schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """Read table ``name`` (the files ``<base>/<name>.parquet``) as a stream of arriving files."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(base, name))
+    return reader.parquet(base)
