@@ -45,8 +45,9 @@ def _optional_string_ok(doc: Column, path: str) -> Column:
 
 def vehicle_ok(doc: Column) -> Column:
     """A vehicle needs ``numb`` as a string; ``color`` and ``ptype``, when present and not null, are strings."""
-    return ((js.json_type(doc, "$.numb") == "STRING")
-            & _optional_string_ok(doc, "$.color") & _optional_string_ok(doc, "$.ptype"))
+    ok = ((js.json_type(doc, "$.numb") == "STRING")
+          & _optional_string_ok(doc, "$.color") & _optional_string_ok(doc, "$.ptype"))
+    return F.coalesce(ok, F.lit(False))
 
 
 def message_status(parsed: DataFrame) -> DataFrame:
