@@ -63,7 +63,10 @@ def hand_ticks(spark):
     return spark.createDataFrame(rows + odd_rows(len(rows) + 10), SCHEMA)
 
 
-def test_hand_cases(hand_ticks):
+@pytest.mark.parametrize("hot_threshold", [series.HOT_SERIES_PRINTS, 0])
+def test_hand_cases(hand_ticks, monkeypatch, hot_threshold):
+    monkeypatch.setattr(series, "HOT_SERIES_PRINTS", hot_threshold)
+    monkeypatch.setattr(series, "BLOCK_BITS", 1)
     locks = series.lock_records(valid_prints(hand_ticks, ["date", "code", "time", "seq", "price"]))
     got = {(r.code, r.date): (r.lock_time, r.lock_minutes) for r in locks.collect()}
     for code, _, lock_time, minutes, _ in CASES:
@@ -83,7 +86,9 @@ def test_report_and_text(hand_ticks):
     assert "(000008,09:27:00,-3.0)" in lines[DAY]
 
 
-def test_runs_and_positions(hand_ticks):
+@pytest.mark.parametrize("hot_threshold", [series.HOT_SERIES_PRINTS, 0])
+def test_runs_and_positions(hand_ticks, monkeypatch, hot_threshold):
+    monkeypatch.setattr(series, "HOT_SERIES_PRINTS", hot_threshold)
     prints = valid_prints(hand_ticks, ["date", "code", "time", "seq", "price"])
     ann = series.annotate(prints).where(F.col("code") == "000003").orderBy("pos").collect()
     assert [r.pos for r in ann] == list(range(7))
@@ -125,9 +130,11 @@ def model_locks(pdf: pd.DataFrame) -> dict:
     return out
 
 
-@pytest.mark.parametrize("block_bits", [series.BLOCK_BITS, 1])
-def test_matches_model_on_table(spark, sf001, monkeypatch, block_bits):
-    # one-bit blocks put nearly every print in its own bucket, exercising every cross-bucket prefix
+@pytest.mark.parametrize("hot_threshold, block_bits", [(series.HOT_SERIES_PRINTS, series.BLOCK_BITS), (0, 1), (100, 3)])
+def test_matches_model_on_table(spark, sf001, monkeypatch, hot_threshold, block_bits):
+    # threshold 0 sends every series through the bucket plan, and one-bit blocks put nearly every
+    # print in its own bucket, exercising every cross-bucket prefix; 100 mixes both plans
+    monkeypatch.setattr(series, "HOT_SERIES_PRINTS", hot_threshold)
     monkeypatch.setattr(series, "BLOCK_BITS", block_bits)
     ticks = spark.read.parquet(f"{sf001}/ticks.parquet")
     got = {(r.date, r.code): (r.lock_time, r.lock_minutes) for r in tick_plans.lock_records(spark, sf001).collect()}

@@ -1,21 +1,21 @@
-"""Time-series analytics on instrument-day series, split so that no series is handled by one task.
+"""Time-series analytics on instrument-day series, with hot series split over many tasks.
 
 A series is every print of one ``(date, code)``, ordered by ``time`` text and then by arrival
 (``seq``).  The questions asked of a series are positional -- a print's position, the last price,
-runs of consecutive prints at that price -- which a plain window partitioned by ``(date, code)``
-answers in a single task per series.  One instrument can hold a large share of all prints, so that
-window would leave one straggler holding a whole hot series.
-
-Instead every series is cut into *buckets*: one bucket per ``(date, code, time, seq >> 20)``.  Bucket
-order equals series order, and a bucket never holds more than 2**20 prints.  Each position question
-becomes a prefix computation in two levels:
-
-1. inside a bucket, a window ordered by ``seq`` (buckets are spread over all tasks by hash);
-2. across buckets, a window over the bucket summaries of a series, at most one row per distinct
-   second and seq block, which is small even for the hottest instrument.
-
-The prints are shuffled once, by bucket; both bucket summaries are aggregated from that same
-partitioning, and the joins that bring the prefixes back to the prints are co-partitioned.
+runs of consecutive prints at that price.  A window partitioned by series answers them in one task
+per series, which is right for ordinary series but would leave one straggler holding a hot series
+(one instrument can carry a large share of all prints).
+
+So series are routed by size.  A count per series (a hash aggregate with partial counts) finds the
+hot ones, those with more than ``HOT_SERIES_PRINTS`` prints; there are at most rows / threshold of
+them, so their list is small.  Ordinary series take the plain per-series window.  A hot series is
+cut into *buckets* of ``(time, seq >> BLOCK_BITS)`` -- at most 2**20 prints each, ordered like the
+series and spread over all tasks by hash -- and each positional question becomes a prefix
+computation in two levels: a window inside each bucket, and a window over the bucket summaries of
+the series (one row per distinct second and seq block, small even for the hottest instrument).
+The hot prints are shuffled once, by bucket; both bucket summaries are aggregated from that same
+partitioning, and the joins that bring the prefixes back are co-partitioned.  Routing only changes
+speed, never results.
 """
 
 from __future__ import annotations
@@ -25,8 +25,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bucket width in arrival ids: a bucket holds at most this many prints.
+# Bucket width in arrival ids inside a hot series: a bucket holds at most this many prints.
 BLOCK_BITS = 20
+# Series with more prints than this are split into buckets; all others are one bucket each.
+HOT_SERIES_PRINTS = 1 << 20
 # Two prices count as equal to the closing price when they differ by less than this.
 DEFAULT_TOLERANCE = 0.001
 # The session open from which lock minutes are counted, and the cap on those minutes.
@@ -49,14 +51,26 @@ class SeriesSpec:
 
 
 TICK_SERIES = SeriesSpec()
+_SEP = "\u0001"
+
+
+def _series_tag(keys) -> Column:
+    return F.concat_ws(_SEP, *[F.col(k).cast("string") for k in keys])
+
 
+def find_hot_series(df: DataFrame, spec: SeriesSpec = TICK_SERIES, threshold: int | None = None) -> list[str]:
+    """Tags of the series of ``df`` with more than ``threshold`` rows (default ``HOT_SERIES_PRINTS``).
 
-def _bucket_key(spec: SeriesSpec) -> list[str]:
-    return [*spec.keys, *spec.order[:-1], "_blk"]
+    A hash aggregate with map-side partial counts; at most ``rows / threshold`` series can pass, so
+    the list brought to the driver is bounded by the data size over the threshold.
+    """
+    threshold = HOT_SERIES_PRINTS if threshold is None else threshold
+    counts = df.groupBy(*spec.keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > threshold)
+    return [r["_t"] for r in counts.select(_series_tag(spec.keys).alias("_t")).collect()]
 
 
-def annotate(prints: DataFrame, spec: SeriesSpec = TICK_SERIES,
-             tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
+def annotate(prints: DataFrame, spec: SeriesSpec = TICK_SERIES, tolerance: float = DEFAULT_TOLERANCE,
+             hot: list[str] | None = None) -> DataFrame:
     """Add series columns to every print.
 
     Added columns: ``pos`` (zero-based position in the series), ``close_price`` (price of the
@@ -64,19 +78,49 @@ def annotate(prints: DataFrame, spec: SeriesSpec = TICK_SERIES,
     ``prev_price`` (price of the print at ``pos - 1``, null at position 0) and ``_island`` (for
     at-close prints: the position of the nearest earlier print that is not at the close, or -1;
     equal values mark one run of consecutive at-close prints).
+
+    ``hot`` lists the series to split over many tasks (see :func:`find_hot_series`); by default it is
+    computed from ``prints``.  Ordinary series take a per-series window, hot series the bucket plan.
     """
+    if hot is None:
+        hot = find_hot_series(prints, spec)
+    if not hot:
+        return _annotate_by_series(prints, spec, tolerance)
+    is_hot = _series_tag(spec.keys).isin(hot)
+    return (_annotate_by_series(prints.where(~is_hot), spec, tolerance)
+            .unionByName(_annotate_by_bucket(prints.where(is_hot), spec, tolerance)))
+
+
+def _marks(df: DataFrame, spec: SeriesSpec, tolerance: float, upto: Window) -> DataFrame:
+    return (df.withColumn("at_close", F.abs(F.col(spec.price) - F.col("close_price")) < F.lit(tolerance))
+            .withColumn("_break", F.when(~F.col("at_close"), F.col("pos")))
+            .withColumn("_last_break", F.max("_break").over(upto)))
+
+
+def _annotate_by_series(prints: DataFrame, spec: SeriesSpec, tolerance: float) -> DataFrame:
+    """One window per series: the plan for series small enough for one task."""
+    w = Window.partitionBy(*spec.keys).orderBy(*spec.order)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    positioned = (prints.withColumn("pos", F.row_number().over(w) - 1)
+                  .withColumn("close_price", F.last(spec.price).over(whole))
+                  .withColumn("prev_price", F.lag(spec.price).over(w)))
+    return (_marks(positioned, spec, tolerance, upto)
+            .withColumn("_island", F.coalesce("_last_break", F.lit(-1).cast("bigint")))
+            .drop("_break", "_last_break"))
+
+
+def _annotate_by_bucket(prints: DataFrame, spec: SeriesSpec, tolerance: float) -> DataFrame:
+    """Two-level prefix plan over buckets of ``(series, lead order values, last order value >> BLOCK_BITS)``."""
     keys = list(spec.keys)
     lead = list(spec.order[:-1])
     last = spec.order[-1]
-    bkey = _bucket_key(spec)
-
-    by_bucket = (prints.withColumn("_blk", F.shiftright(F.col(last), BLOCK_BITS))
-                 .repartition(*bkey))
+    bkey = [*keys, *lead, "_blk"]
+    by_bucket = prints.withColumn("_blk", F.shiftright(F.col(last), BLOCK_BITS)).repartition(*bkey)
 
     series_w = Window.partitionBy(*keys).orderBy(*lead, "_blk")
     before = series_w.rowsBetween(Window.unboundedPreceding, -1)
     whole = series_w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
     buckets = (by_bucket.groupBy(*bkey)
                .agg(F.count(F.lit(1)).alias("_n"), F.max_by(spec.price, last).alias("_bucket_last"))
                .select(*bkey,
@@ -88,16 +132,12 @@ def annotate(prints: DataFrame, spec: SeriesSpec = TICK_SERIES,
     upto = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Left joins: every print has its bucket, and no null filters are inferred into one branch,
     # so both bucket passes reuse the single shuffle of the prints.
-    marked = (by_bucket.join(buckets, bkey, "left")
-              .withColumn("pos", F.col("_offset") + F.row_number().over(inner) - 1)
-              .withColumn("at_close", F.abs(F.col(spec.price) - F.col("close_price")) < F.lit(tolerance))
-              .withColumn("prev_price", F.coalesce(F.lag(spec.price).over(inner), F.col("_prev_bucket_last")))
-              .withColumn("_break", F.when(~F.col("at_close"), F.col("pos")))
-              .withColumn("_last_break", F.max("_break").over(upto)))
-
+    positioned = (by_bucket.join(buckets, bkey, "left")
+                  .withColumn("pos", F.col("_offset") + F.row_number().over(inner) - 1)
+                  .withColumn("prev_price", F.coalesce(F.lag(spec.price).over(inner), F.col("_prev_bucket_last"))))
+    marked = _marks(positioned, spec, tolerance, upto)
     breaks = (marked.groupBy(*bkey).agg(F.max("_break").alias("_bucket_break"))
               .select(*bkey, F.max("_bucket_break").over(before).alias("_prior_break")))
-
     return (marked.join(breaks, bkey, "left")
             .withColumn("_island", F.coalesce("_last_break", "_prior_break", F.lit(-1).cast("bigint")))
             .drop("_blk", "_offset", "_prev_bucket_last", "_break", "_last_break", "_prior_break"))
@@ -164,9 +204,10 @@ def lock_time(longest: DataFrame, spec: SeriesSpec = TICK_SERIES, open_time: str
 
 
 def lock_records(prints: DataFrame, spec: SeriesSpec = TICK_SERIES, tolerance: float = DEFAULT_TOLERANCE,
-                 open_time: str = OPEN_TIME, cap_minutes: float = CAP_MINUTES) -> DataFrame:
+                 open_time: str = OPEN_TIME, cap_minutes: float = CAP_MINUTES,
+                 hot: list[str] | None = None) -> DataFrame:
     """Lock records ``(keys..., lock_time, lock_minutes)``, one per series of ``prints``."""
-    runs = close_runs(annotate(prints, spec, tolerance), spec)
+    runs = close_runs(annotate(prints, spec, tolerance, hot), spec)
     return lock_time(longest_close_run(runs, spec), spec, open_time, cap_minutes)
 
 

@@ -133,3 +133,56 @@ def write_by_instrument(spark: SparkSession, base: str) -> DataFrame:
     out = scratch_path(spark, "write_by_instrument")
     reports.write_by_instrument(read_table(spark, base, "ticks"), out)
     return reports.read_by_instrument(spark, out)
+
+
+# ---------------------------------------------------------------- SQL restatements (DuckDB dialect)
+
+CHECKED_LINES_SQL = """body AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS b FROM tick_lines),
+fields AS (SELECT *, string_split(b, ',') AS f FROM body),
+checked AS (
+  SELECT *, CASE
+    WHEN b = '' THEN 'blank'
+    WHEN len(f) <> 7 THEN 'field_count'
+    WHEN NOT regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR TRY_CAST(f[1] AS DATE) IS NULL THEN 'date'
+    WHEN NOT regexp_full_match(f[3], '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') THEN 'time'
+    WHEN NOT regexp_full_match(f[5], '[+-]?[0-9]+([.][0-9]+)?') OR NOT isfinite(TRY_CAST(f[5] AS DOUBLE)) THEN 'price'
+    WHEN NOT (regexp_full_match(f[4], '[+-]?[0-9]+') AND TRY_CAST(f[4] AS INTEGER) IS NOT NULL
+              AND regexp_full_match(f[6], '[+-]?[0-9]+') AND TRY_CAST(f[6] AS INTEGER) IS NOT NULL
+              AND regexp_full_match(f[7], '[+-]?[0-9]+') AND TRY_CAST(f[7] AS BIGINT) IS NOT NULL) THEN 'integer'
+  END AS reason FROM fields)"""
+TICK_LINE_REJECTS_SQL = f"WITH {CHECKED_LINES_SQL} SELECT file_name, line_no, line, reason FROM checked WHERE reason IS NOT NULL"
+TICK_CSV_SCAN_SQL = f"""WITH {CHECKED_LINES_SQL}
+SELECT file_name, line_no, CAST(f[1] AS DATE) AS date, f[2] AS code, f[3] AS time, CAST(f[4] AS INTEGER) AS dtype,
+       CAST(f[5] AS DOUBLE) AS price, CAST(f[6] AS INTEGER) AS volume, CAST(f[7] AS BIGINT) AS amount
+FROM checked WHERE reason IS NULL"""
+TICK_QUALITY_REPORT_SQL = f"""WITH {CHECKED_LINES_SQL}
+SELECT file_name, count(*) AS n_lines, count(*) FILTER (WHERE reason IS NULL) AS n_good,
+       count(*) FILTER (WHERE reason = 'blank') AS n_blank, count(*) FILTER (WHERE reason = 'field_count') AS n_field_count,
+       count(*) FILTER (WHERE reason = 'date') AS n_date, count(*) FILTER (WHERE reason = 'time') AS n_time,
+       count(*) FILTER (WHERE reason = 'price') AS n_price, count(*) FILTER (WHERE reason = 'integer') AS n_integer
+FROM checked GROUP BY file_name"""
+LINE_COUNT_SQL = "SELECT file_name, count(*) AS n_lines FROM tick_lines GROUP BY file_name"
+NET_FLOW_REPORT_SQL = f"""WITH {CHECKED_LINES_SQL},
+good AS (SELECT CAST(f[1] AS DATE) AS date, f[2] AS code, CAST(f[4] AS INTEGER) AS dtype, CAST(f[7] AS BIGINT) AS amount
+         FROM checked WHERE reason IS NULL),
+flows AS (SELECT date, code, CAST(coalesce(sum(CASE WHEN dtype = 2 THEN amount END), 0) AS BIGINT) AS inflow,
+                 CAST(coalesce(sum(CASE WHEN dtype = 1 THEN amount END), 0) AS BIGINT) AS outflow
+          FROM good GROUP BY date, code)
+SELECT date, code, inflow, outflow, inflow - outflow AS net,
+       row_number() OVER (ORDER BY inflow - outflow DESC, date, code) AS rank,
+       '((' || strftime(date, '%Y-%m-%d') || ',' || code || '),(' || inflow || ',' || outflow || ','
+       || (inflow - outflow) || '))' AS line
+FROM flows"""
+TICK_INGEST_SQL = TICK_CSV_SCAN_SQL
+
+SQL = {
+    "tick_line_rejects": TICK_LINE_REJECTS_SQL,
+    "tick_csv_scan": TICK_CSV_SCAN_SQL,
+    "tick_quality_report": TICK_QUALITY_REPORT_SQL,
+    "line_count": LINE_COUNT_SQL,
+    "net_flow_report": NET_FLOW_REPORT_SQL,
+    "tick_ingest": TICK_INGEST_SQL,
+    "tick_stream_ingest": TICK_INGEST_SQL,
+}

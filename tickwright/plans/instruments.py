@@ -27,3 +27,24 @@ def instrument_ordinal(spark: SparkSession, base: str) -> DataFrame:
 def instrument_census(spark: SparkSession, base: str) -> DataFrame:
     """Per listed code: its first position, how many prints it has, and whether it traded."""
     return inst_ops.census(_prints(spark, base), read_table(spark, base, "instruments"))
+
+
+# ---------------------------------------------------------------- SQL restatements (DuckDB dialect)
+
+ORDINALS_SQL = "ordinals AS (SELECT row_number() OVER (ORDER BY list_pos) - 1 AS ordinal, code FROM instruments)"
+INSTRUMENT_LIST_SCAN_SQL = f"WITH {ORDINALS_SQL} SELECT ordinal, code FROM ordinals"
+INSTRUMENT_ORDINAL_SQL = f"""WITH {ORDINALS_SQL},
+firsts AS (SELECT code, min(ordinal) AS ordinal FROM ordinals GROUP BY code)
+SELECT t.seq, t.code, coalesce(f.ordinal, -1) AS ordinal
+FROM (SELECT DISTINCT seq, code FROM ticks) t LEFT JOIN firsts f ON t.code = f.code"""
+INSTRUMENT_CENSUS_SQL = f"""WITH {ORDINALS_SQL},
+firsts AS (SELECT code, min(ordinal) AS ordinal FROM ordinals GROUP BY code),
+counts AS (SELECT code, count(DISTINCT seq) AS n FROM ticks GROUP BY code)
+SELECT f.code, f.ordinal, coalesce(c.n, 0) AS n_ticks, coalesce(c.n, 0) > 0 AS active
+FROM firsts f LEFT JOIN counts c ON f.code = c.code"""
+
+SQL = {
+    "instrument_list_scan": INSTRUMENT_LIST_SCAN_SQL,
+    "instrument_ordinal": INSTRUMENT_ORDINAL_SQL,
+    "instrument_census": INSTRUMENT_CENSUS_SQL,
+}

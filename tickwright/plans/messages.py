@@ -257,3 +257,17 @@ def concat_strings(spark: SparkSession, base: str) -> DataFrame:
     """Each message's tags joined in order with no separator."""
     msgs = _messages(spark, base, ["tags"]).where(F.col("tags").isNotNull())
     return msgs.select("msg_id", col_fns.concat_strings(F.col("tags")).alias("joined"))
+
+
+# ---------------------------------------------------------------- SQL restatements (DuckDB dialect)
+
+INTERVAL_ALIGNMENT_SQL = """SELECT msg_id, tstamp, 300000 - ((tstamp % 300000) + 300000) % 300000 AS wait_ms,
+       tstamp + 300000 - ((tstamp % 300000) + 300000) % 300000 AS next_ms
+FROM (SELECT DISTINCT msg_id, tstamp FROM messages) WHERE tstamp IS NOT NULL"""
+CONCAT_STRINGS_SQL = """SELECT msg_id, array_to_string(list_filter(tags, lambda x: x IS NOT NULL), '') AS joined
+FROM (SELECT DISTINCT msg_id, tags FROM messages) WHERE tags IS NOT NULL"""
+
+SQL = {
+    "interval_alignment": INTERVAL_ALIGNMENT_SQL,
+    "concat_strings": CONCAT_STRINGS_SQL,
+}

@@ -41,9 +41,19 @@ def prints(spark: SparkSession, base: str, columns: list[str] | None = None) ->
     return valid_prints(read_table(spark, base, "ticks"), columns)
 
 
+def hot_series(spark: SparkSession, base: str) -> list[str]:
+    """Series with enough stored rows to be split over many tasks (counted on the raw table)."""
+    return series_ops.find_hot_series(read_table(spark, base, "ticks"))
+
+
+def annotated(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct valid prints with their series columns (position, close, runs)."""
+    return series_ops.annotate(prints(spark, base, SERIES_COLUMNS), hot=hot_series(spark, base))
+
+
 def lock_records(spark: SparkSession, base: str) -> DataFrame:
     """Per series: when its price settled on the close, and the minutes from the open (capped)."""
-    return series_ops.lock_records(prints(spark, base, SERIES_COLUMNS))
+    return series_ops.lock_records(prints(spark, base, SERIES_COLUMNS), hot=hot_series(spark, base))
 
 
 def daily_early_locks(spark: SparkSession, base: str) -> DataFrame:
@@ -53,25 +63,25 @@ def daily_early_locks(spark: SparkSession, base: str) -> DataFrame:
 
 def closing_price(spark: SparkSession, base: str) -> DataFrame:
     """Every print with its position in its series and the series' closing price."""
-    return (series_ops.annotate(prints(spark, base, SERIES_COLUMNS))
+    return (annotated(spark, base)
             .select("seq", "date", "code", "time", "price", "pos", "close_price"))
 
 
 def ticks_at_close(spark: SparkSession, base: str) -> DataFrame:
     """Prints within the tolerance of their series' closing price."""
-    return (series_ops.annotate(prints(spark, base, SERIES_COLUMNS)).where("at_close")
+    return (annotated(spark, base).where("at_close")
             .select("seq", "date", "code", "time", "pos", "price"))
 
 
 def close_runs(spark: SparkSession, base: str) -> DataFrame:
     """Runs of consecutive at-close prints in every series."""
-    runs = series_ops.close_runs(series_ops.annotate(prints(spark, base, SERIES_COLUMNS)))
+    runs = series_ops.close_runs(annotated(spark, base))
     return runs.select("date", "code", "start_pos", "end_pos", "n_ticks", "start_time")
 
 
 def longest_close_run(spark: SparkSession, base: str) -> DataFrame:
     """Per series, the at-close run with the most prints, the latest winning a tie."""
-    runs = series_ops.close_runs(series_ops.annotate(prints(spark, base, SERIES_COLUMNS)))
+    runs = series_ops.close_runs(annotated(spark, base))
     return series_ops.longest_close_run(runs)
 
 
@@ -82,8 +92,7 @@ def tick_series(spark: SparkSession, base: str) -> DataFrame:
 
 def tick_price_change(spark: SparkSession, base: str) -> DataFrame:
     """Absolute price change from the previous print of the series, for every print but the first."""
-    annotated = series_ops.annotate(prints(spark, base, SERIES_COLUMNS))
-    return (annotated.where(F.col("pos") > 0)
+    return (annotated(spark, base).where(F.col("pos") > 0)
             .select("seq", "date", "code", "pos", F.abs(F.col("price") - F.col("prev_price")).alias("change")))
 
 
@@ -126,7 +135,8 @@ def daily_flow_totals(spark: SparkSession, base: str) -> DataFrame:
 def locks_with_net_flow(spark: SparkSession, base: str) -> DataFrame:
     """Each early lock of the daily report with the instrument's net flow that day."""
     valid = prints(spark, base, sorted(set(SERIES_COLUMNS) | set(FLOW_COLUMNS)))
-    early = series_ops.lock_records(valid).where(F.col("lock_minutes") < series_ops.CAP_MINUTES)
+    early = (series_ops.lock_records(valid, hot=hot_series(spark, base))
+             .where(F.col("lock_minutes") < series_ops.CAP_MINUTES))
     return (early.join(flow_ops.net_flow(valid), ["date", "code"])
             .select("date", "code", "lock_time", "lock_minutes", "inflow", "outflow", "net"))
 
@@ -202,3 +212,121 @@ def calendar_shift(spark: SparkSession, base: str, days: int = SHIFT_DAYS) -> Da
     shifted = F.date_add(F.col("date"), days)
     return (read_table(spark, base, "ticks").select("date").distinct()
             .select("date", shifted.alias("shifted"), (F.weekday(shifted) + 1).alias("iso_weekday")))
+
+
+# ---------------------------------------------------------------- SQL restatements (DuckDB dialect)
+# Plain SQL over the tables, with whole-series windows, that states what the jobs above return;
+# the tests compare the jobs with these.
+
+PRINTS_SQL = """prints AS (
+  SELECT DISTINCT date, code, time, seq, dtype, price, volume, amount FROM ticks
+  WHERE price IS NOT NULL AND isfinite(price))"""
+
+SERIES_SQL = PRINTS_SQL + """,
+positioned AS (
+  SELECT *, row_number() OVER (PARTITION BY date, code ORDER BY time, seq) - 1 AS pos,
+         last_value(price) OVER (PARTITION BY date, code ORDER BY time, seq
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS close_price
+  FROM prints),
+at_close AS (
+  SELECT *, pos - row_number() OVER (PARTITION BY date, code ORDER BY pos) AS grp
+  FROM positioned WHERE abs(price - close_price) < 0.001),
+runs AS (
+  SELECT date, code, min(pos) AS start_pos, max(pos) AS end_pos, count(*) AS n_ticks, arg_min(time, pos) AS start_time
+  FROM at_close GROUP BY date, code, grp),
+longest AS (
+  SELECT date, code, start_pos, n_ticks, start_time FROM (
+    SELECT *, row_number() OVER (PARTITION BY date, code ORDER BY n_ticks DESC, start_pos DESC) AS r FROM runs)
+  WHERE r = 1),
+locks AS (
+  SELECT date, code,
+         CASE WHEN start_pos = 0 THEN '09:30:00' WHEN m > 120 THEN '11:30:00' ELSE start_time END AS lock_time,
+         CASE WHEN start_pos = 0 THEN 0.0::DOUBLE WHEN m > 120 THEN 120.0::DOUBLE ELSE m END AS lock_minutes
+  FROM (SELECT *, CAST(CAST(substr(start_time, 1, 2) AS INTEGER) * 3600 + CAST(substr(start_time, 4, 2) AS INTEGER) * 60
+                       + CAST(substr(start_time, 7, 2) AS INTEGER) - 34200 AS DOUBLE) / 60 AS m FROM longest)),
+flows AS (
+  SELECT date, code, CAST(coalesce(sum(CASE WHEN dtype = 2 THEN amount END), 0) AS BIGINT) AS inflow,
+         CAST(coalesce(sum(CASE WHEN dtype = 1 THEN amount END), 0) AS BIGINT) AS outflow
+  FROM prints GROUP BY date, code)"""
+
+LOCK_TIME_SQL = f"WITH {SERIES_SQL} SELECT date, code, lock_time, lock_minutes FROM locks"
+CLOSING_PRICE_SQL = f"WITH {SERIES_SQL} SELECT seq, date, code, time, price, pos, close_price FROM positioned"
+TICKS_AT_CLOSE_SQL = f"WITH {SERIES_SQL} SELECT seq, date, code, time, pos, price FROM at_close"
+CLOSE_RUNS_SQL = f"WITH {SERIES_SQL} SELECT date, code, start_pos, end_pos, n_ticks, start_time FROM runs"
+LONGEST_CLOSE_RUN_SQL = f"WITH {SERIES_SQL} SELECT date, code, start_pos, n_ticks, start_time FROM longest"
+TICK_PRICE_CHANGE_SQL = f"""WITH {SERIES_SQL}
+SELECT seq, date, code, pos, abs(price - lag(price) OVER (PARTITION BY date, code ORDER BY pos)) AS change
+FROM positioned QUALIFY pos > 0"""
+LOCKS_BY_DATE_SQL = f"""WITH {SERIES_SQL}
+SELECT row_number() OVER (ORDER BY date, code) AS row_no, date, code, lock_time, lock_minutes FROM locks"""
+NET_FLOW_SQL = f"WITH {SERIES_SQL} SELECT date, code, inflow, outflow, inflow - outflow AS net FROM flows"
+NET_FLOW_RANKING_SQL = f"""WITH {SERIES_SQL}
+SELECT row_number() OVER (ORDER BY inflow - outflow DESC, date, code) AS rank, date, code, inflow, outflow,
+       inflow - outflow AS net FROM flows"""
+NET_FLOW_TOP_PER_DATE_SQL = f"""WITH {SERIES_SQL}
+SELECT date, CAST(rank AS INTEGER) AS rank, code, inflow, outflow, net FROM (
+  SELECT *, inflow - outflow AS net,
+         row_number() OVER (PARTITION BY date ORDER BY inflow - outflow DESC, code) AS rank FROM flows)
+WHERE rank <= {TOP_K}"""
+DAILY_FLOW_TOTALS_SQL = f"""WITH {SERIES_SQL}
+SELECT date, count(*) AS n_codes, CAST(sum(inflow) AS BIGINT) AS inflow, CAST(sum(outflow) AS BIGINT) AS outflow,
+       CAST(sum(inflow - outflow) AS BIGINT) AS net FROM flows GROUP BY date"""
+LOCKS_WITH_NET_FLOW_SQL = f"""WITH {SERIES_SQL}
+SELECT l.date, l.code, lock_time, lock_minutes, inflow, outflow, inflow - outflow AS net
+FROM locks l JOIN flows f ON l.date = f.date AND l.code = f.code WHERE lock_minutes < 120"""
+INSTRUMENT_LOCK_HISTORY_SQL = f"""WITH {SERIES_SQL}
+SELECT code, count(*) AS n_days, count(*) FILTER (WHERE lock_minutes < 120) AS n_early,
+       count(*) FILTER (WHERE lock_minutes = 0) AS n_open,
+       avg(lock_minutes) FILTER (WHERE lock_minutes < 120) AS avg_early_minutes
+FROM locks GROUP BY code"""
+EARLY_LOCK_STREAKS_SQL = f"""WITH {SERIES_SQL},
+days AS (SELECT date, row_number() OVER (ORDER BY date) AS day FROM (SELECT DISTINCT date FROM prints)),
+early AS (SELECT l.code, l.date, d.day FROM locks l JOIN days d ON l.date = d.date WHERE lock_minutes < 120)
+SELECT code, min(date) AS start_date, max(date) AS end_date, count(*) AS n_days
+FROM (SELECT *, day - row_number() OVER (PARTITION BY code ORDER BY day) AS streak FROM early)
+GROUP BY code, streak"""
+TICK_DEDUP_SQL = "SELECT DISTINCT * FROM ticks"
+LATE_TICK_REPORT_SQL = """WITH t AS (
+  SELECT DISTINCT date, time, seq, recv_ts FROM ticks),
+d AS (SELECT *, (epoch_us(recv_ts) - epoch_us(date::TIMESTAMP) - (CAST(substr(time, 1, 2) AS BIGINT) * 3600
+                + CAST(substr(time, 4, 2) AS BIGINT) * 60 + CAST(substr(time, 7, 2) AS BIGINT)) * 1000000) / 1e6 AS delay
+      FROM t)
+SELECT date, count(*) AS n_prints, count(*) FILTER (WHERE delay > 60) AS n_late,
+       count(*) FILTER (WHERE recv_ts IS NULL) AS n_unknown, max(delay) AS max_delay_s
+FROM d GROUP BY date"""
+TICK_DAY_SLICE_SQL = f"SELECT * FROM ticks WHERE code = '{SLICE_CODE}' AND date = DATE '{SLICE_DATE}'"
+CALENDAR_SHIFT_SQL = f"""SELECT date, CAST(date + INTERVAL {SHIFT_DAYS} DAY AS DATE) AS shifted,
+       CAST(isodow(date + INTERVAL {SHIFT_DAYS} DAY) AS INTEGER) AS iso_weekday
+FROM (SELECT DISTINCT date FROM ticks)"""
+INTERVAL_NET_FLOW_SQL = f"""WITH {PRINTS_SQL},
+i AS (SELECT *, date::TIMESTAMP + to_seconds(secs - secs % 300) AS interval_start
+      FROM (SELECT *, CAST(substr(time, 1, 2) AS INTEGER) * 3600 + CAST(substr(time, 4, 2) AS INTEGER) * 60
+                      + CAST(substr(time, 7, 2) AS INTEGER) AS secs FROM prints))
+SELECT code, interval_start, interval_start + INTERVAL 5 MINUTE AS interval_end,
+       CAST(coalesce(sum(CASE WHEN dtype = 2 THEN amount END), 0) AS BIGINT) AS inflow,
+       CAST(coalesce(sum(CASE WHEN dtype = 1 THEN amount END), 0) AS BIGINT) AS outflow,
+       CAST(coalesce(sum(CASE WHEN dtype = 2 THEN amount END), 0) - coalesce(sum(CASE WHEN dtype = 1 THEN amount END), 0)
+            AS BIGINT) AS net
+FROM i GROUP BY code, interval_start"""
+
+SQL = {
+    "lock_time": LOCK_TIME_SQL,
+    "closing_price": CLOSING_PRICE_SQL,
+    "ticks_at_close": TICKS_AT_CLOSE_SQL,
+    "close_runs": CLOSE_RUNS_SQL,
+    "longest_close_run": LONGEST_CLOSE_RUN_SQL,
+    "tick_price_change": TICK_PRICE_CHANGE_SQL,
+    "locks_by_date": LOCKS_BY_DATE_SQL,
+    "net_flow": NET_FLOW_SQL,
+    "net_flow_ranking": NET_FLOW_RANKING_SQL,
+    "net_flow_top_per_date": NET_FLOW_TOP_PER_DATE_SQL,
+    "daily_flow_totals": DAILY_FLOW_TOTALS_SQL,
+    "locks_with_net_flow": LOCKS_WITH_NET_FLOW_SQL,
+    "instrument_lock_history": INSTRUMENT_LOCK_HISTORY_SQL,
+    "early_lock_streaks": EARLY_LOCK_STREAKS_SQL,
+    "tick_dedup": TICK_DEDUP_SQL,
+    "late_tick_report": LATE_TICK_REPORT_SQL,
+    "tick_day_slice": TICK_DAY_SLICE_SQL,
+    "calendar_shift": CALENDAR_SHIFT_SQL,
+    "interval_net_flow": INTERVAL_NET_FLOW_SQL,
+}
