@@ -207,6 +207,16 @@ def interval_net_flow(spark: SparkSession, base: str) -> DataFrame:
     return flow_ops.interval_net_flow(prints(spark, base, FLOW_COLUMNS))
 
 
+def late_prints(spark: SparkSession, base: str, late_minutes: int = 30) -> DataFrame:
+    """Prints the five-minute flow stream sets aside as late: no receive time, or received more than
+    ``late_minutes`` after the end of their interval."""
+    valid = prints(spark, base, ["date", "code", "time", "seq", "dtype", "price", "amount", "recv_ts"])
+    end = F.timestamp_add("SECOND", F.lit(flow_ops.INTERVAL_SECONDS), flow_ops.interval_start())
+    late = F.col("recv_ts").isNull() | (F.col("recv_ts") > F.timestamp_add("MINUTE", F.lit(late_minutes), end))
+    return (valid.withColumn("interval_start", flow_ops.interval_start()).where(late)
+            .select("seq", "date", "code", "time", "interval_start", "recv_ts", "dtype", "amount"))
+
+
 def calendar_shift(spark: SparkSession, base: str, days: int = SHIFT_DAYS) -> DataFrame:
     """Each distinct trading date shifted by ``days``, with the ISO weekday (Monday 1) of the result."""
     shifted = F.date_add(F.col("date"), days)
