@@ -102,7 +102,7 @@ def _annotate_by_series(prints: DataFrame, spec: SeriesSpec, tolerance: float) -
     w = Window.partitionBy(*spec.keys).orderBy(*spec.order)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    positioned = (prints.withColumn("pos", F.row_number().over(w) - 1)
+    positioned = (prints.withColumn("pos", (F.row_number().over(w) - 1).cast("bigint"))
                   .withColumn("close_price", F.last(spec.price).over(whole))
                   .withColumn("prev_price", F.lag(spec.price).over(w)))
     return (_marks(positioned, spec, tolerance, upto)
