@@ -79,7 +79,8 @@ def region_entries(parsed: DataFrame) -> DataFrame:
     """One row per (message, area) of the ``areas`` object, the later of two equal keys winning."""
     entries = parsed.select("msg_id", F.explode(js.get_object_map(F.col("doc"), "$.areas")).alias("area", "_v"))
     v = F.col("_v")
-    veh = F.array_sort(F.array_distinct(F.array_compact(F.try_variant_get(v, "$.vehSet", "array<int>"))))
+    ids = F.transform(js.get_array(v, "$.vehSet"), lambda e: js.get_integer(e, "$"))
+    veh = F.array_sort(F.array_distinct(F.array_compact(ids)))
     return entries.select("msg_id", "area", js.get_integer(v, "$.flow").alias("flow"),
                           js.get_integer(v, "$.cumFlow", "bigint").alias("cum_flow"),
                           F.coalesce(veh, F.array().cast("array<int>")).alias("veh_set"))

@@ -58,6 +58,14 @@ def json_batches(spark: SparkSession, base: str, batch_rows: int = BATCH_ROWS) -
     return batched.groupBy("batch_no").agg(F.count(F.lit(1)).alias("n_rows"), doc.alias("doc"))
 
 
+def envelope_batches(batches: DataFrame, tstamp_ms: int, msg: str) -> DataFrame:
+    """Wrap each batch document as ``{"tstamp":..,"data":[...],"msg":..}`` (batch rows unchanged inside)."""
+    doc = F.concat(F.lit('{"tstamp":' + str(int(tstamp_ms)) + ',"data":'), F.col("doc"),
+                   F.lit(',"msg":'), F.to_json(F.array(F.lit(msg))).substr(F.lit(2), F.length(F.to_json(F.array(F.lit(msg)))) - 2),
+                   F.lit("}"))
+    return batches.withColumn("doc", doc)
+
+
 def _instrument_fields() -> list:
     return [F.col("code"), F.col("name"), F.col("board"), F.col("listed").cast("string").alias("listed")]
 
