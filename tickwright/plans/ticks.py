@@ -32,7 +32,8 @@ DISTINCT_RSD = 0.01
 
 # Columns each family of jobs needs from a print.
 SERIES_COLUMNS = ["date", "code", "time", "seq", "price"]
-FLOW_COLUMNS = ["date", "code", "time", "seq", "dtype", "amount"]
+FLOW_COLUMNS = ["date", "code", "seq", "dtype", "amount"]
+INTERVAL_COLUMNS = ["date", "code", "time", "seq", "dtype", "amount"]
 ARRAY_COLUMNS = ["date", "code", "time", "seq", "dtype", "price", "volume", "amount"]
 
 
@@ -204,7 +205,7 @@ def approx_active_instruments(spark: SparkSession, base: str) -> DataFrame:
 
 def interval_net_flow(spark: SparkSession, base: str) -> DataFrame:
     """Net flow per instrument and clock-aligned five-minute interval, counting every print."""
-    return flow_ops.interval_net_flow(prints(spark, base, FLOW_COLUMNS))
+    return flow_ops.interval_net_flow(prints(spark, base, INTERVAL_COLUMNS))
 
 
 def late_prints(spark: SparkSession, base: str, late_minutes: int = 30) -> DataFrame:
