@@ -196,11 +196,17 @@ def approx_lock_minutes_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_active_instruments(spark: SparkSession, base: str) -> DataFrame:
-    """Per five-minute interval: exact prints and approximate distinct instruments (HyperLogLog++)."""
-    return (prints(spark, base, ["date", "code", "time", "seq"]).withColumn("interval_start", flow_ops.interval_start())
-            .groupBy("interval_start")
-            .agg(F.count(F.lit(1)).alias("n_prints"),
-                 F.approx_count_distinct("code", DISTINCT_RSD).alias("n_codes")))
+    """Per five-minute interval: exact prints and approximate distinct instruments (HyperLogLog++).
+
+    Prints are first counted per ``(interval, code)`` -- at most one row per instrument and
+    interval -- and those pairs are gathered by interval, so each interval builds one sketch
+    instead of one partial sketch per task.
+    """
+    pairs = (prints(spark, base, ["date", "code", "time", "seq"]).withColumn("interval_start", flow_ops.interval_start())
+             .groupBy("interval_start", "code").agg(F.count(F.lit(1)).alias("_n"))
+             .repartition("interval_start"))
+    return pairs.groupBy("interval_start").agg(F.sum("_n").alias("n_prints"),
+                                               F.approx_count_distinct("code", DISTINCT_RSD).alias("n_codes"))
 
 
 def interval_net_flow(spark: SparkSession, base: str) -> DataFrame:
