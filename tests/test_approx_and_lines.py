@@ -4,7 +4,9 @@ import math
 import re
 
 import pandas as pd
+import pytest
 
+from tickwright.operators import series
 from tickwright.plans import files, messages
 from tickwright.plans import ticks as tick_plans
 from tickwright.session import apply_job_settings
@@ -53,7 +55,10 @@ GOOD = re.compile(r"^(\d{4}-\d{2}-\d{2}),([^,]*),(([01]\d|2[0-3]):[0-5]\d:[0-5]\
                   r"([+-]?\d+(\.\d+)?),([+-]?\d+),([+-]?\d+)$")
 
 
-def test_report_from_lines_matches_model(spark, sf001):
+@pytest.mark.parametrize("hot_threshold", [series.HOT_SERIES_PRINTS, 0])
+def test_report_from_lines_matches_model(spark, sf001, monkeypatch, hot_threshold):
+    monkeypatch.setattr(series, "HOT_SERIES_PRINTS", hot_threshold)
+    monkeypatch.setattr(series, "BLOCK_BITS", 2)
     lines = spark.read.parquet(f"{sf001}/tick_lines.parquet").toPandas()
     rows = []
     for r in lines.itertuples():

@@ -51,11 +51,11 @@ class SeriesSpec:
 
 
 TICK_SERIES = SeriesSpec()
-_SEP = "\u0001"
+SERIES_TAG_SEPARATOR = "\u0001"
 
 
 def _series_tag(keys) -> Column:
-    return F.concat_ws(_SEP, *[F.col(k).cast("string") for k in keys])
+    return F.concat_ws(SERIES_TAG_SEPARATOR, *[F.col(k).cast("string") for k in keys])
 
 
 def find_hot_series(df: DataFrame, spec: SeriesSpec = TICK_SERIES, threshold: int | None = None) -> list[str]:

@@ -48,10 +48,23 @@ def line_count(spark: SparkSession, base: str) -> DataFrame:
     return tick_files.line_count(_lines(spark, base))
 
 
+def hot_line_series(lines: DataFrame) -> list[str]:
+    """Series with more raw lines than the hot threshold, keyed by each line's first two fields.
+
+    A line count per ``date,code`` prefix bounds the series' good lines from above, which is enough
+    to decide where to split work, without validating every line a second time.
+    """
+    tag = F.regexp_replace(F.substring_index(F.col("line"), ",", 2), ",", series_ops.SERIES_TAG_SEPARATOR)
+    counts = (lines.groupBy(tag.alias("_t")).agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > series_ops.HOT_SERIES_PRINTS))
+    return [r["_t"] for r in counts.collect()]
+
+
 def lock_report_from_lines(lines: DataFrame, fail_on_bad: bool = True) -> DataFrame:
     """The early-lock report (``date, locks``) of the good lines of raw tick files."""
     good = tick_files.parse_good(lines, fail_on_bad)
-    return series_ops.early_lock_report(series_ops.lock_records(good, LINE_SERIES))
+    locks = series_ops.lock_records(good, LINE_SERIES, hot=hot_line_series(lines))
+    return series_ops.early_lock_report(locks)
 
 
 def run_daily_lock_report(lines: DataFrame, out_path: str, quarantine_path: str | None = None) -> DataFrame:

@@ -16,7 +16,6 @@ from tickwright.operators.prints import dedup_prints
 from tickwright.session import apply_job_settings, scratch_path
 from tickwright.sources.tables import read_table
 
-TYPED_KINDS = ["vehicle", "person", "region", "envelope", "project"]
 SEARCH_FIELD = "name"
 
 

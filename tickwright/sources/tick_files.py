@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tickwright.session import checkpoint_root
 
 REASONS = ["blank", "field_count", "date", "time", "price", "integer"]
-PARSED_COLUMNS = ["date", "code", "time", "dtype", "price", "volume", "amount"]
 
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
