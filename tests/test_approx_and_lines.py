@@ -52,7 +52,7 @@ def test_region_vehicles_within_five_percent(spark, sf001):
 
 
 GOOD = re.compile(r"^(\d{4}-\d{2}-\d{2}),([^,]*),(([01]\d|2[0-3]):[0-5]\d:[0-5]\d),([+-]?\d+),"
-                  r"([+-]?\d+(\.\d+)?),([+-]?\d+),([+-]?\d+)$")
+                  r"([+-]?\d+(\.\d+)?),([+-]?\d+),([+-]?\d+)$", re.ASCII)
 
 
 @pytest.mark.parametrize("hot_threshold", [series.HOT_SERIES_PRINTS, 0])
