@@ -130,12 +130,16 @@ def model_locks(pdf: pd.DataFrame) -> dict:
     return out
 
 
-@pytest.mark.parametrize("hot_threshold, block_bits", [(series.HOT_SERIES_PRINTS, series.BLOCK_BITS), (0, 1), (100, 3)])
-def test_matches_model_on_table(spark, sf001, monkeypatch, hot_threshold, block_bits):
-    # threshold 0 sends every series through the bucket plan, and one-bit blocks put nearly every
-    # print in its own bucket, exercising every cross-bucket prefix; 100 mixes both plans
+@pytest.mark.parametrize("hot_threshold, block_bits, max_routed", [
+    (series.HOT_SERIES_PRINTS, series.BLOCK_BITS, series.MAX_ROUTED_SERIES), (0, 1, series.MAX_ROUTED_SERIES),
+    (100, 3, series.MAX_ROUTED_SERIES), (100, 3, 2)])
+def test_matches_model_on_table(spark, sf001, monkeypatch, hot_threshold, block_bits, max_routed):
+    # threshold 0 sends every series through the bucket plan by name, and one-bit blocks put nearly
+    # every print in its own bucket, exercising every cross-bucket prefix; 100 mixes both plans, and
+    # a routing cap of 2 sends every series to the bucket plan without naming them
     monkeypatch.setattr(series, "HOT_SERIES_PRINTS", hot_threshold)
     monkeypatch.setattr(series, "BLOCK_BITS", block_bits)
+    monkeypatch.setattr(series, "MAX_ROUTED_SERIES", max_routed)
     ticks = spark.read.parquet(f"{sf001}/ticks.parquet")
     got = {(r.date, r.code): (r.lock_time, r.lock_minutes) for r in tick_plans.lock_records(spark, sf001).collect()}
     expected = model_locks(ticks.select("date", "code", "time", "seq", "price").toPandas())

@@ -7,8 +7,9 @@ per series, which is right for ordinary series but would leave one straggler hol
 (one instrument can carry a large share of all prints).
 
 So series are routed by size.  A count per series (a hash aggregate with partial counts) finds the
-hot ones, those with more than ``HOT_SERIES_PRINTS`` prints; there are at most rows / threshold of
-them, so their list is small.  Ordinary series take the plain per-series window.  A hot series is
+hot ones, those with more than ``HOT_SERIES_PRINTS`` prints, bringing back at most
+``MAX_ROUTED_SERIES + 1`` names.  Ordinary series take the plain per-series window; when there are
+more hot series than can be named, every series takes the bucket plan.  A hot series is
 cut into *buckets* of ``(time, seq >> BLOCK_BITS)`` -- at most 2**20 prints each, ordered like the
 series and spread over all tasks by hash -- and each positional question becomes a prefix
 computation in two levels: a window inside each bucket, and a window over the bucket summaries of
@@ -29,6 +30,9 @@ from pyspark.sql import functions as F
 BLOCK_BITS = 20
 # Series with more prints than this are split into buckets; all others are one bucket each.
 HOT_SERIES_PRINTS = 1 << 20
+# Largest list of hot series routed by name; with more, every series takes the bucket plan (then
+# most series are large, and their buckets hold many prints each).
+MAX_ROUTED_SERIES = 10_000
 # Two prices count as equal to the closing price when they differ by less than this.
 DEFAULT_TOLERANCE = 0.001
 # The session open from which lock minutes are counted, and the cap on those minutes.
@@ -66,7 +70,9 @@ def find_hot_series(df: DataFrame, spec: SeriesSpec = TICK_SERIES, threshold: in
     """
     threshold = HOT_SERIES_PRINTS if threshold is None else threshold
     counts = df.groupBy(*spec.keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > threshold)
-    return [r["_t"] for r in counts.select(_series_tag(spec.keys).alias("_t")).collect()]
+    # at most one more than can be routed by name is ever brought back
+    tags = counts.select(_series_tag(spec.keys).alias("_t")).limit(MAX_ROUTED_SERIES + 1)
+    return [r["_t"] for r in tags.collect()]
 
 
 def annotate(prints: DataFrame, spec: SeriesSpec = TICK_SERIES, tolerance: float = DEFAULT_TOLERANCE,
@@ -86,6 +92,8 @@ def annotate(prints: DataFrame, spec: SeriesSpec = TICK_SERIES, tolerance: float
         hot = find_hot_series(prints, spec)
     if not hot:
         return _annotate_by_series(prints, spec, tolerance)
+    if len(hot) > MAX_ROUTED_SERIES:
+        return _annotate_by_bucket(prints, spec, tolerance)
     is_hot = _series_tag(spec.keys).isin(hot)
     return (_annotate_by_series(prints.where(~is_hot), spec, tolerance)
             .unionByName(_annotate_by_bucket(prints.where(is_hot), spec, tolerance)))

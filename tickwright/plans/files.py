@@ -57,7 +57,7 @@ def hot_line_series(lines: DataFrame) -> list[str]:
     tag = F.regexp_replace(F.substring_index(F.col("line"), ",", 2), ",", series_ops.SERIES_TAG_SEPARATOR)
     counts = (lines.groupBy(tag.alias("_t")).agg(F.count(F.lit(1)).alias("_n"))
               .where(F.col("_n") > series_ops.HOT_SERIES_PRINTS))
-    return [r["_t"] for r in counts.collect()]
+    return [r["_t"] for r in counts.select("_t").limit(series_ops.MAX_ROUTED_SERIES + 1).collect()]
 
 
 def lock_report_from_lines(lines: DataFrame, fail_on_bad: bool = True) -> DataFrame:
