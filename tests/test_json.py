@@ -125,3 +125,33 @@ def test_export(spark):
     nulls = df.select(js.to_compact_json(fields, keep_nulls=True).alias("d")).first().d
     assert nulls == '{"code":"000001","name":" Name é \\"q\\" ","board":null,"listed":null}'
     assert json.loads(df.select(js.to_pretty_json(F.struct(*fields)).alias("d")).first().d)["code"] == "000001"
+
+
+def test_exports_match_python(spark, sf001):
+    from tickwright.plans import segments
+
+    inst = spark.read.parquet(f"{sf001}/instruments.parquet").collect()
+    compact = {r.list_pos: r.doc for r in segments.json_export(spark, sf001).collect()}
+    nulls = {r.list_pos: r.doc for r in segments.json_export_nulls(spark, sf001).collect()}
+    for r in inst:
+        record = {"code": r.code, "name": r.name, "board": r.board,
+                  "listed": r.listed.isoformat() if r.listed else None}
+        assert json.loads(compact[r.list_pos]) == {k: v for k, v in record.items() if v is not None}
+        assert compact[r.list_pos] == json.dumps({k: v for k, v in record.items() if v is not None},
+                                                 separators=(",", ":"), ensure_ascii=False)
+        assert nulls[r.list_pos] == json.dumps(record, separators=(",", ":"), ensure_ascii=False)
+
+    seg = sorted(spark.read.parquet(f"{sf001}/segments.parquet").collect(), key=lambda r: r.ID)
+    batches = {r.batch_no: r for r in segments.json_batches(spark, sf001).collect()}
+    for b in range(0, len(seg), 1000):
+        chunk = seg[b:b + 1000]
+        parts = []
+        for r in chunk:
+            fields = [f'"id":{r.ID}']
+            if r.LENGTH is not None:
+                fields.append(f'"length":{r.LENGTH:.2f}')
+            if r.NAME is not None:
+                fields.append('"name":' + json.dumps(r.NAME, ensure_ascii=False))
+            parts.append("{" + ",".join(fields) + "}")
+        assert batches[b // 1000].n_rows == len(chunk)
+        assert batches[b // 1000].doc == "[" + ",".join(parts) + "]"
