@@ -11,6 +11,7 @@ from tickwright.session import apply_job_settings
 
 
 def test_recover_numeric(spark):
+    # made-up flow texts and tag lists for the test, including unparseable ones
     rows = [("x", ["a"]), ("9", []), ("-7", ["a", "b"]), ("0", ["a"]), (None, ["a"]), (" 5", ["a"]),
             ("٣٤", ["a", None]), ("+12", None), ("2147483648", ["a"]), ("１２", ["a"])]
     df = spark.createDataFrame(rows, "flow_text STRING, tags ARRAY<STRING>")
@@ -22,6 +23,7 @@ def test_recover_numeric(spark):
 
 def test_timestamps(spark):
     apply_job_settings(spark)
+    # made-up send times for the test, including impossible dates and junk
     rows = [(1, 1495782331000, "2017-05-26 07:05:31"), (2, None, "2017-05-26T15:05:31+08:00"),
             (3, None, "2017-05-26T07:05:31.250Z"), (4, None, "1495782331000"), (5, None, "2017-02-30 07:05:31"),
             (6, None, ""), (7, None, None), (8, None, "junk"), (9, None, "99999999999999999999")]

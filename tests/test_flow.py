@@ -15,6 +15,7 @@ SCHEMA = "date DATE, code STRING, time STRING, dtype INT, price DOUBLE, amount B
 
 
 def flow_rows():
+    """Made-up prints for the test; the first instrument's sums pass 32 bits."""
     return [
         (DAY, "000021", "09:30:00", 2, 10.0, 2_000_000_000, 1),
         (DAY, "000021", "09:31:00", 2, 10.0, 2_000_000_000, 2),

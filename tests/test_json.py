@@ -15,6 +15,7 @@ MESSAGES = "msg_id BIGINT, kind STRING, payload STRING"
 @pytest.fixture(scope="module")
 def parsed(spark):
     apply_job_settings(spark)
+    # made-up messages for the test, including deliberately malformed payloads
     rows = [
         (1, "vehicle", '{"numb": "V1", "color": "red", "ptype": null, "extra": 1}'),
         (2, "vehicle", '{"color": "red"}'),

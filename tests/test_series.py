@@ -14,7 +14,7 @@ from tickwright.plans import ticks as tick_plans
 
 DAY = dt.date(2024, 3, 4)
 
-# (code, [(time, price), ...] in seq order, lock_time, lock_minutes, in report)
+# Made-up series for the test: (code, [(time, price), ...] in seq order, lock_time, lock_minutes, in report)
 CASES = [
     ("000001", [("09:25:00", 10), ("10:00:00", 10), ("14:00:00", 10)], "09:30:00", 0.0, True),
     ("000002", [("09:30:00", 9.9), ("09:45:30", 10), ("10:00:00", 10)], "09:45:30", 15.5, True),
