@@ -82,3 +82,18 @@ def test_lock_time_property(spark, monkeypatch, generated, hot_threshold):
     locks = series.lock_records(valid_prints(df, ["date", "code", "time", "seq", "price"]))
     got = {r.code: (r.lock_time, r.lock_minutes) for r in locks.collect()}
     assert got == expected
+
+
+def test_report_writers_refuse_existing_output(spark, sf0001, tmp_dir):
+    import pytest
+    from tickwright.plans import ticks as tick_plans
+
+    lines = reports.report_lines(tick_plans.daily_early_locks(spark, sf0001))
+    out = f"{tmp_dir}/report"
+    reports.write_single_text(lines, out, ["date"])
+    parts = [f for f in os.listdir(out) if f.startswith("part-")]
+    assert len(parts) == 1
+    written = open(f"{out}/{parts[0]}").read().splitlines()
+    assert written == [r.line for r in lines.orderBy("date").collect()]
+    with pytest.raises(Exception, match="already exists"):
+        reports.write_single_text(lines, out, ["date"])
