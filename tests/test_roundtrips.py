@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tickwright.functions import json as js
 from tickwright.operators import series
 from tickwright.operators.prints import valid_prints
 from tickwright.plans import files, reports
+from tickwright.plans import ticks as tick_plans
 from tickwright.sources.tables import TICKS_SCHEMA
 
 from test_series import model_lock
@@ -85,9 +87,6 @@ def test_lock_time_property(spark, monkeypatch, generated, hot_threshold):
 
 
 def test_report_writers_refuse_existing_output(spark, sf0001, tmp_dir):
-    import pytest
-    from tickwright.plans import ticks as tick_plans
-
     lines = reports.report_lines(tick_plans.daily_early_locks(spark, sf0001))
     out = f"{tmp_dir}/report"
     reports.write_single_text(lines, out, ["date"])
