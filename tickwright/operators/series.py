@@ -65,8 +65,8 @@ def _series_tag(keys) -> Column:
 def find_hot_series(df: DataFrame, spec: SeriesSpec = TICK_SERIES, threshold: int | None = None) -> list[str]:
     """Tags of the series of ``df`` with more than ``threshold`` rows (default ``HOT_SERIES_PRINTS``).
 
-    A hash aggregate with map-side partial counts; at most ``rows / threshold`` series can pass, so
-    the list brought to the driver is bounded by the data size over the threshold.
+    A hash aggregate with map-side partial counts; at most ``MAX_ROUTED_SERIES + 1`` tags are brought
+    to the driver, enough to tell whether the hot series can be routed by name.
     """
     threshold = HOT_SERIES_PRINTS if threshold is None else threshold
     counts = df.groupBy(*spec.keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > threshold)

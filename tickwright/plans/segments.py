@@ -97,13 +97,7 @@ def json_export_pretty(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- SQL restatements (DuckDB dialect)
 
 DECIMALS_TO_DOUBLE_SQL = "SELECT ID, CAST(LENGTH AS DOUBLE) AS LENGTH, NAME FROM segments"
-LONG_SEGMENTS_ORACLE_SQL = "SELECT ID AS id, LENGTH AS length, NAME AS name FROM segments WHERE LENGTH > 100"
-UPPER_NAMES_ORACLE_SQL = "SELECT ID AS id, upper(NAME) AS name, LENGTH AS length FROM segments"
-SEGMENTS_EXTRACT_SQL = "SELECT ID AS id, CAST(LENGTH AS DOUBLE) AS length, NAME AS name FROM segments"
 
 SQL = {
     "decimals_to_double": DECIMALS_TO_DOUBLE_SQL,
-    "jdbc_query": LONG_SEGMENTS_ORACLE_SQL,
-    "lowercase_columns": UPPER_NAMES_ORACLE_SQL,
-    "segments_extract": SEGMENTS_EXTRACT_SQL,
 }
