@@ -189,6 +189,11 @@ SELECT date, code, inflow, outflow, inflow - outflow AS net,
        || (inflow - outflow) || '))' AS line
 FROM flows"""
 TICK_INGEST_SQL = TICK_CSV_SCAN_SQL
+DAILY_LOCK_REPORT_SQL = f"""WITH {CHECKED_LINES_SQL},
+good AS (SELECT file_name, line_no, CAST(f[1] AS DATE) AS date, f[2] AS code, f[3] AS time,
+                CAST(f[5] AS DOUBLE) AS price FROM checked WHERE reason IS NULL),
+{tick_plans.locks_sql("good", "time, file_name, line_no")}
+SELECT date, line FROM report_lines"""
 
 SQL = {
     "tick_line_rejects": TICK_LINE_REJECTS_SQL,
@@ -197,5 +202,6 @@ SQL = {
     "line_count": LINE_COUNT_SQL,
     "net_flow_report": NET_FLOW_REPORT_SQL,
     "tick_ingest": TICK_INGEST_SQL,
+    "daily_lock_report": DAILY_LOCK_REPORT_SQL,
     "tick_stream_ingest": TICK_INGEST_SQL,
 }

@@ -239,12 +239,11 @@ PRINTS_SQL = """prints AS (
   SELECT DISTINCT date, code, time, seq, dtype, price, volume, amount FROM ticks
   WHERE price IS NOT NULL AND isfinite(price))"""
 
-SERIES_SQL = PRINTS_SQL + """,
-positioned AS (
-  SELECT *, row_number() OVER (PARTITION BY date, code ORDER BY time, seq) - 1 AS pos,
-         last_value(price) OVER (PARTITION BY date, code ORDER BY time, seq
+LOCKS_SQL_TEMPLATE = """positioned AS (
+  SELECT *, row_number() OVER (PARTITION BY date, code ORDER BY {order}) - 1 AS pos,
+         last_value(price) OVER (PARTITION BY date, code ORDER BY {order}
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS close_price
-  FROM prints),
+  FROM {source}),
 at_close AS (
   SELECT *, pos - row_number() OVER (PARTITION BY date, code ORDER BY pos) AS grp
   FROM positioned WHERE abs(price - close_price) < 0.001),
@@ -261,6 +260,19 @@ locks AS (
          CASE WHEN start_pos = 0 THEN 0.0::DOUBLE WHEN m > 120 THEN 120.0::DOUBLE ELSE m END AS lock_minutes
   FROM (SELECT *, CAST(CAST(substr(start_time, 1, 2) AS INTEGER) * 3600 + CAST(substr(start_time, 4, 2) AS INTEGER) * 60
                        + CAST(substr(start_time, 7, 2) AS INTEGER) - 34200 AS DOUBLE) / 60 AS m FROM longest)),
+report_lines AS (
+  SELECT date, '(' || strftime(date, '%Y-%m-%d') || ',List('
+         || coalesce(string_agg('(' || code || ',' || lock_time || ',' || CAST(lock_minutes AS VARCHAR) || ')', ', '
+                                ORDER BY code) FILTER (WHERE lock_minutes < 120), '') || '))' AS line
+  FROM locks GROUP BY date)"""
+
+
+def locks_sql(source: str, order: str) -> str:
+    """The lock-time CTE chain (positioned, at_close, runs, longest, locks, report_lines) over ``source``."""
+    return LOCKS_SQL_TEMPLATE.format(source=source, order=order)
+
+
+SERIES_SQL = PRINTS_SQL + ",\n" + locks_sql("prints", "time, seq") + """,
 flows AS (
   SELECT date, code, CAST(coalesce(sum(CASE WHEN dtype = 2 THEN amount END), 0) AS BIGINT) AS inflow,
          CAST(coalesce(sum(CASE WHEN dtype = 1 THEN amount END), 0) AS BIGINT) AS outflow
@@ -326,8 +338,11 @@ SELECT code, interval_start, interval_start + INTERVAL 5 MINUTE AS interval_end,
             AS BIGINT) AS net
 FROM i GROUP BY code, interval_start"""
 
+REPORT_TEXT_SINK_SQL = f"WITH {SERIES_SQL} SELECT date, line FROM report_lines"
+
 SQL = {
     "lock_time": LOCK_TIME_SQL,
+    "report_text_sink": REPORT_TEXT_SINK_SQL,
     "closing_price": CLOSING_PRICE_SQL,
     "ticks_at_close": TICKS_AT_CLOSE_SQL,
     "close_runs": CLOSE_RUNS_SQL,
