@@ -340,7 +340,28 @@ FROM i GROUP BY code, interval_start"""
 
 REPORT_TEXT_SINK_SQL = f"WITH {SERIES_SQL} SELECT date, line FROM report_lines"
 
+PRINT_INTERVALS_SQL = PRINTS_SQL.replace("amount FROM ticks", "amount, recv_ts FROM ticks") + """,
+intervals AS (
+  SELECT *, date::TIMESTAMP + to_seconds(secs - secs % 300) AS interval_start
+  FROM (SELECT *, CAST(substr(time, 1, 2) AS INTEGER) * 3600 + CAST(substr(time, 4, 2) AS INTEGER) * 60
+                  + CAST(substr(time, 7, 2) AS INTEGER) AS secs FROM prints)),
+flagged AS (
+  SELECT *, recv_ts IS NULL OR recv_ts > interval_start + INTERVAL 35 MINUTE AS late FROM intervals)"""
+LATE_PRINTS_SQL = f"""WITH {PRINT_INTERVALS_SQL}
+SELECT seq, date, code, time, interval_start, recv_ts, dtype, amount FROM flagged WHERE late"""
+INTERVAL_NET_FLOW_STREAM_SQL = f"""WITH {PRINT_INTERVALS_SQL}
+SELECT code, interval_start, interval_start + INTERVAL 5 MINUTE AS interval_end,
+       CAST(coalesce(sum(CASE WHEN dtype = 2 THEN amount END), 0) AS BIGINT) AS inflow,
+       CAST(coalesce(sum(CASE WHEN dtype = 1 THEN amount END), 0) AS BIGINT) AS outflow,
+       CAST(coalesce(sum(CASE WHEN dtype = 2 THEN amount END), 0) - coalesce(sum(CASE WHEN dtype = 1 THEN amount END), 0)
+            AS BIGINT) AS net
+FROM flagged WHERE NOT late GROUP BY code, interval_start"""
+WRITE_BY_INSTRUMENT_SQL = "SELECT * FROM ticks"
+
 SQL = {
+    "late_prints": LATE_PRINTS_SQL,
+    "interval_net_flow_stream": INTERVAL_NET_FLOW_STREAM_SQL,
+    "write_by_instrument": WRITE_BY_INSTRUMENT_SQL,
     "lock_time": LOCK_TIME_SQL,
     "report_text_sink": REPORT_TEXT_SINK_SQL,
     "closing_price": CLOSING_PRICE_SQL,
