@@ -1,8 +1,9 @@
 """Tick analytics over the stored tick table.
 
 Each function takes a session and the folder holding the tables and returns a DataFrame; nothing is
-collected.  Prints are the distinct rows of ``ticks`` by ``seq``; the series jobs also drop prints
-whose price is null, NaN or infinite.
+collected.  A print is one distinct ``seq`` of ``ticks`` (re-sent copies are identical rows).  The
+series, flow and interval jobs use only prints with a finite price; the de-duplication, late-print
+report, calendar and single-day slice jobs take every stored row as it is.
 """
 
 from __future__ import annotations
