@@ -144,13 +144,19 @@ def locks_with_net_flow(spark: SparkSession, base: str) -> DataFrame:
 
 
 def instrument_lock_history(spark: SparkSession, base: str) -> DataFrame:
-    """Per instrument over all dates: days traded, early locks, locks at the open, mean early minutes."""
+    """Per instrument over all dates: days traded, early locks, locks at the open, mean early minutes.
+
+    Early lock minutes are whole seconds over 60, so their mean is taken as total seconds over
+    sixty times the count: one rounding of the exact mean, whatever the order rows are summed in.
+    """
     minutes = F.col("lock_minutes")
     early = minutes < series_ops.CAP_MINUTES
+    n_early = F.count_if(early)
+    early_secs = F.sum(F.when(early, F.round(minutes * 60).cast("bigint")))
+    mean = F.when(n_early > 0, early_secs.cast("double") / (n_early * 60).cast("double"))
     return (lock_records(spark, base).groupBy("code")
-            .agg(F.count(F.lit(1)).alias("n_days"), F.count_if(early).alias("n_early"),
-                 F.count_if(minutes == 0.0).alias("n_open"),
-                 F.avg(F.when(early, minutes)).alias("avg_early_minutes")))
+            .agg(F.count(F.lit(1)).alias("n_days"), n_early.alias("n_early"),
+                 F.count_if(minutes == 0.0).alias("n_open"), mean.alias("avg_early_minutes")))
 
 
 def early_lock_streaks(spark: SparkSession, base: str) -> DataFrame:
@@ -307,7 +313,8 @@ FROM locks l JOIN flows f ON l.date = f.date AND l.code = f.code WHERE lock_minu
 INSTRUMENT_LOCK_HISTORY_SQL = f"""WITH {SERIES_SQL}
 SELECT code, count(*) AS n_days, count(*) FILTER (WHERE lock_minutes < 120) AS n_early,
        count(*) FILTER (WHERE lock_minutes = 0) AS n_open,
-       avg(lock_minutes) FILTER (WHERE lock_minutes < 120) AS avg_early_minutes
+       CAST(sum(CAST(round(lock_minutes * 60) AS BIGINT)) FILTER (WHERE lock_minutes < 120) AS DOUBLE)
+         / CAST(count(*) FILTER (WHERE lock_minutes < 120) * 60 AS DOUBLE) AS avg_early_minutes
 FROM locks GROUP BY code"""
 EARLY_LOCK_STREAKS_SQL = f"""WITH {SERIES_SQL},
 days AS (SELECT date, row_number() OVER (ORDER BY date) AS day FROM (SELECT DISTINCT date FROM prints)),
