@@ -155,3 +155,13 @@ def test_exports_match_python(spark, sf001):
             parts.append("{" + ",".join(fields) + "}")
         assert batches[b // 1000].n_rows == len(chunk)
         assert batches[b // 1000].doc == "[" + ",".join(parts) + "]"
+
+
+def test_envelope_batches(spark, sf0001):
+    batches = segments.json_batches(spark, sf0001)
+    wrapped = segments.envelope_batches(batches, 1495782331000, 'made-up "note"')
+    for plain, env in zip(sorted(batches.collect()), sorted(wrapped.collect())):
+        doc = json.loads(env.doc)
+        assert list(doc) == ["tstamp", "data", "msg"]
+        assert doc["tstamp"] == 1495782331000 and doc["msg"] == 'made-up "note"'
+        assert doc["data"] == json.loads(plain.doc)
