@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import mixing, near_duplicates, sharding
+from tickwright.llm import mixing, near_duplicates, quality, sharding
 from tickwright.llm.text import documents
 
 
@@ -32,3 +32,10 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).cast("long").alias("text_crc32"))
     return sharding.with_shards(rows, ["doc_id", "text_crc32"]).select(
         "doc.*", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's counts, log perplexity with its language's band, and whether the quality rules keep it."""
+    judged = quality.with_verdict(documents(spark, base), ["doc_id"])
+    return judged.select("doc.doc_id", *(f"measure.{c}" for c in quality.COUNTS), "base_failed", "kept",
+                         "measure.log_perplexity", "lower", "upper")

@@ -11,11 +11,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.llm.positions import bucket_count, with_total_before
-from tickwright.llm.text import n_words
+from tickwright.llm.text import n_words, text_key
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
@@ -52,11 +52,6 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
             .select("source", "source_size", F.least("cap", F.col("weight") * F.col("due")).alias("target")))
 
 
-def _source_key(source: Column) -> Column:
-    """The source as text that is never null."""
-    return F.when(source.isNull(), "-").otherwise(F.concat(F.lit("+"), source))
-
-
 def with_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
                 max_copies: float = MAX_COPIES, seed: int = SEED, doc_id: str = "doc_id", text: str = "text",
                 source: str = "source") -> DataFrame:
@@ -70,10 +65,10 @@ def with_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     key = F.xxhash64(F.col(f"doc.{doc_id}"), F.lit(seed))
     size_class = F.floor(F.log2(F.col("size") + 1) * CLASSES_PER_DOUBLING)
     sized = (docs.select(F.struct(*docs.columns).alias("doc"), n_words(F.col(text)).alias("size"),
-                         _source_key(F.col(source)).alias("key"))
+                         text_key(F.col(source)).alias("key"))
              .withColumn("bucket", size_class * salts + F.pmod(key, F.lit(salts))))
     sizes = (docs.groupBy(F.col(source).alias("source")).agg(F.sum(n_words(F.col(text))).alias("source_size")))
-    targets = source_targets(sizes, weights, share, max_copies).withColumn("key", _source_key(F.col("source"))).drop("source")
+    targets = source_targets(sizes, weights, share, max_copies).withColumn("key", text_key(F.col("source"))).drop("source")
     unit = 1 << UNIT_BITS
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     due = sized.join(targets, "key").withColumn("units", F.least(F.round(expected * unit), F.lit(math.floor(max_copies * unit))).cast("long"))

@@ -22,6 +22,11 @@ def n_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
+def text_key(column: Column) -> Column:
+    """A text column as a join and grouping key that is never null; null and empty stay apart."""
+    return F.when(column.isNull(), "-").otherwise(F.concat(F.lit("+"), column))
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it, so that helper columns never clash."""
     taken = {c.lower() for c in df.columns}
