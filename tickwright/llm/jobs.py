@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import mixing, near_duplicates, quality, sharding
+from tickwright.llm import decontamination, mixing, near_duplicates, quality, sharding
 from tickwright.llm.text import documents
 
 
@@ -39,3 +39,8 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     judged = quality.with_verdict(documents(spark, base), ["doc_id"])
     return judged.select("doc.doc_id", *(f"measure.{c}" for c in quality.COUNTS), "base_failed", "kept",
                          "measure.log_perplexity", "lower", "upper")
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that hold a benchmark item, whole or edited, one row for each document and item."""
+    return decontamination.benchmark_matches(documents(spark, base), documents(spark, base, "benchmark"))
