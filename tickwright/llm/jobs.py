@@ -6,13 +6,18 @@ says otherwise.  The operators do the work; a job chooses their parameters and t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import decontamination, mixing, near_duplicates, quality, sharding
+from tickwright.llm import decontamination, language_id, mixing, near_duplicates, quality, secret_spans, sharding
 from tickwright.llm.text import documents
 
 
+def _held_out(parts: int) -> Column:
+    """Whether a document is kept apart from training: the CRC-32 of its id as text leaves 2 modulo ``parts``."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % parts == 2
+
+
 def near_duplicate_sets(spark: SparkSession, base: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest id of its set of near duplicates."""
     return near_duplicates.near_duplicates(documents(spark, base))
@@ -44,3 +49,32 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     """Documents that hold a benchmark item, whole or edited, one row for each document and item."""
     return decontamination.benchmark_matches(documents(spark, base), documents(spark, base, "benchmark"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's main language, its share of the text, and the whole mixture; ``und`` without letters.
+
+    The models learn from the labels of three quarters of the documents; ``held_out`` marks the others.
+    """
+    docs = documents(spark, base)
+    model = language_id.fit(docs.where(~_held_out(4)))
+    found = docs.select("doc_id", _held_out(4).alias("held_out"), language_id.languages(F.col("text"), model, docs).alias("languages"))
+    main = F.get("languages", F.lit(0))
+    return found.select("doc_id", "held_out", F.coalesce(main["lang"], F.lit(language_id.UNKNOWN)).alias("lang_pred"),
+                        F.coalesce(main["share"], F.lit(0.0)).alias("score"), "languages")
+
+
+def document_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, counts by known form, and a digest of those forms' spans."""
+    found = documents(spark, base).select("doc_id", secret_spans.secrets(spark, F.col("text")).alias("found"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("found", lambda x: x["kind"] != "random")
+    counts = [count(kind) for kind in secret_spans.KINDS]
+    return found.select("doc_id", *counts[:3], F.sha2(joined(known).cast("binary"), 256).alias("base_sha256"),
+                        joined(F.col("found")).alias("spans"), counts[3])
