@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import decontamination, language_id, mixing, near_duplicates, quality, secret_spans, sharding
+from tickwright.llm import decontamination, language_id, main_text, mixing, near_duplicates, quality, secret_spans, sharding
 from tickwright.llm.text import documents
 
 
@@ -78,3 +78,10 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
     counts = [count(kind) for kind in secret_spans.KINDS]
     return found.select("doc_id", *counts[:3], F.sha2(joined(known).cast("binary"), 256).alias("base_sha256"),
                         joined(F.col("found")).alias("spans"), counts[3])
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of each web page and its number of characters."""
+    pages = documents(spark, base, "pages")
+    text = main_text.extracted(F.col("html"), main_text.tag_costs(pages))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
