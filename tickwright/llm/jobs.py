@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import decontamination, language_id, main_text, mixing, near_duplicates, quality, secret_spans, sharding
+from tickwright.llm import decontamination, language_id, main_text, mixing, near_duplicates, quality, secret_spans, sharding, url_filter
 from tickwright.llm.text import documents
 
+URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
+
 
 def _held_out(parts: int) -> Column:
     """Whether a document is kept apart from training: the CRC-32 of its id as text leaves 2 modulo ``parts``."""
@@ -85,3 +87,9 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
     pages = documents(spark, base, "pages")
     text = main_text.extracted(F.col("html"), main_text.tag_costs(pages))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Allow or block each page's URL by rule or, where none fits, by its characters."""
+    pages = documents(spark, base, "pages").select("page_id", "url")
+    return url_filter.judged(pages, URL_RULES).select("page.page_id", "host", "path", "rule", "verdict", "score")
