@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import decontamination, language_id, main_text, mixing, near_duplicates, quality, secret_spans, sharding, url_filter
+from tickwright.llm import decontamination, language_id, main_text, mixing, near_duplicates, quality, secret_spans, sharding, url_filter, word_model
 from tickwright.llm.text import documents
 
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
@@ -93,3 +93,9 @@ def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Allow or block each page's URL by rule or, where none fits, by its characters."""
     pages = documents(spark, base, "pages").select("page_id", "url")
     return url_filter.judged(pages, URL_RULES).select("page.page_id", "host", "path", "rule", "verdict", "score")
+
+
+def document_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Log10 probability of each document under a bigram model of six sevenths of them; ``held_out`` marks the others."""
+    scored = word_model.score_texts(documents(spark, base), ~_held_out(7))
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
