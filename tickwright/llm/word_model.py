@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.llm.text import cut_lineage, utf8
+from tickwright.llm.text import cut_lineage, sorted_groups, utf8
 
 # Words of a chunk, and distinct words and pairs of a hash range: each takes some 100 MB in a task.
 CHUNK_WORDS = 1 << 20
@@ -155,8 +155,13 @@ def _ask(batches: Iterator[pa.RecordBatch], n_ranges: int) -> Iterator[pa.Record
                                              names=["range", "chunk", "tuning", "keys", "counts"])
 
 
-def _answer(asked: pa.Table) -> pa.Table:
-    """The counts over all chunks for each chunk's keys of one range; the first row has the number of distinct words."""
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts over all chunks for each chunk's keys; one row of each range has its number of distinct words."""
+    for asked in sorted_groups(batches, "range"):
+        yield from _range_answers(asked).to_batches()
+
+
+def _range_answers(asked: pa.Table) -> pa.Table:
     keys = [np.cumsum(_numbers(k, np.uint64), dtype=np.uint64) for k in asked.column("keys").to_pylist()]
     counts = np.concatenate([_numbers(c, np.int64) for c in asked.column("counts").to_pylist()])
     every, places = np.unique(np.concatenate(keys), return_inverse=True)
@@ -168,11 +173,9 @@ def _answer(asked: pa.Table) -> pa.Table:
                      "n_words": pa.array([n_words, *[0] * (len(keys) - 1)], pa.int64())})
 
 
-def _totals(answers: pa.Table) -> np.ndarray:
-    """A chunk's answers in the order of its keys."""
-    order = np.argsort(answers.column("range").to_numpy())
-    found = answers.column("totals").to_pylist()
-    return np.concatenate([_numbers(found[k], np.int64) for k in order])
+def _totals(told: pa.Table) -> np.ndarray:
+    """A chunk's answers, which come in the order of its keys after the chunk itself."""
+    return np.concatenate([_numbers(t, np.int64) for t in told.column("totals").to_pylist()[1:]])
 
 
 def _bucket(contexts: np.ndarray) -> np.ndarray:
@@ -184,14 +187,20 @@ def _ratio(part: np.ndarray, whole: np.ndarray | int) -> np.ndarray:
     return np.divide(part, whole, out=np.zeros(len(part)), where=np.asarray(whole) > 0)
 
 
-def _tuning_counts(chunks: pa.Table, answers: pa.Table, n_tokens: int, n_words: int) -> pa.Table:
+def _told(chunks: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each chunk (``range`` -1) followed by its answers."""
+    rows = chunks.withColumn("range", F.lit(-1)).unionByName(answers.select("range", "chunk", "tuning", "totals"), allowMissingColumns=True)
+    return rows.repartition("chunk").sortWithinPartitions("chunk", "range")
+
+
+def _tuning_counts(told: pa.Table, n_tokens: int, n_words: int) -> pa.Table:
     """How many words have which estimates, each document judged by the counts of the others.
 
     ``pair`` and ``word`` are the logarithms, in steps, of the two estimates over an equal share.
     """
-    chunk = _unpacked(chunks.to_pylist()[0])
+    chunk = _unpacked(told.slice(0, 1).to_pylist()[0])
     keys, words, both = chunk.keys()
-    totals, contexts, docs = _totals(answers), chunk.contexts(words), chunk.documents()
+    totals, contexts, docs = _totals(told), chunk.contexts(words), chunk.documents()
 
     def others(places: np.ndarray, own_places: np.ndarray) -> np.ndarray:
         own, inverse, counts = np.unique(docs * len(keys) + own_places, return_inverse=True, return_counts=True)
@@ -233,11 +242,11 @@ def mixture_weights(buckets: np.ndarray, pair: np.ndarray, word: np.ndarray, n:
     return np.array(table)
 
 
-def _scores(chunks: pa.Table, answers: pa.Table, n_tokens: int, n_words: int, weights: np.ndarray, id_type: pa.DataType) -> pa.Table:
-    row = chunks.to_pylist()[0]
+def _scores(told: pa.Table, n_tokens: int, n_words: int, weights: np.ndarray, id_type: pa.DataType) -> pa.Table:
+    row = told.slice(0, 1).to_pylist()[0]
     chunk = _unpacked(row)
     _, words, both = chunk.keys()
-    totals = _totals(answers)
+    totals = _totals(told)
     before, alone, together = totals[chunk.contexts(words)], totals[words], totals[both]
     own = weights[_bucket(before)]
     # Without an occurrence of the context, the pair's weight goes to the other two.
@@ -269,14 +278,21 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     sums = chunks.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_training"), F.lit(0))).first()
     n_ranges = 1 + sums[0] // RANGE_KEYS
     asked = chunks.mapInArrow(lambda b: _ask(b, n_ranges), "range int, chunk long, tuning boolean, keys binary, counts binary")
-    answers = cut_lineage(asked.groupBy("range").applyInArrow(
+    answers = cut_lineage(asked.repartition("range").sortWithinPartitions("range").mapInArrow(
         _answer, "range int, chunk long, tuning boolean, totals binary, n_words long"))
     n_tokens, n_words = sums[1], answers.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
-    told = answers.select("range", "chunk", "tuning", "totals")
-    tuned = (chunks.where("tuning").groupBy("chunk").cogroup(told.where("tuning").groupBy("chunk"))
-             .applyInArrow(lambda a, b: _tuning_counts(a, b, n_tokens, n_words), "bucket long, pair long, word long, n long")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for told in sorted_groups(batches, "chunk"):
+            yield from _tuning_counts(told, n_tokens, n_words).to_batches()
+
+    tuned = (_told(chunks.where("tuning"), answers.where("tuning")).mapInArrow(count, "bucket long, pair long, word long, n long")
              .groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toArrow())
     weights = mixture_weights(*(tuned.column(c).to_numpy() for c in ("bucket", "pair", "word", "n")))
-    return (chunks.groupBy("chunk").cogroup(told.groupBy("chunk"))
-            .applyInArrow(lambda a, b: _scores(a, b, n_tokens, n_words, weights, id_type),
-                          f"doc_id {id_name}, training boolean, n_tokens long, n_known long, base_score double, score double, train_tokens long"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for told in sorted_groups(batches, "chunk"):
+            yield from _scores(told, n_tokens, n_words, weights, id_type).to_batches()
+
+    return _told(chunks, answers).mapInArrow(
+        score, f"doc_id {id_name}, training boolean, n_tokens long, n_known long, base_score double, score double, train_tokens long")
