@@ -63,3 +63,9 @@ def test_double_text_and_utf8(spark):
     assert all(float(t) == v for t, v in zip(got, values))
     b = spark.createDataFrame([(bytearray(b"ab\xff\xfec"),), (bytearray("é".encode()),)], "b BINARY")
     assert [r.t for r in b.select(utf8_text(F.col("b")).alias("t")).collect()] == ["ab��c", "é"]
+
+
+def test_whole_text_counts(spark):
+    df = spark.createDataFrame([("12\n", ["a"], 2**62), ("12", ["a"], 0)], "flow_text STRING, tags ARRAY<STRING>, tstamp BIGINT")
+    assert [r.flow for r in cols.recover_numeric(df).collect()] == [None, 12]
+    assert [r.tstamp_ts is None for r in cols.normalize_timestamps(df, "flow_text").collect()] == [True, False]

@@ -56,7 +56,8 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(args.master) if args.master else build_session_from_submit()
     if args.command == "line-count":
-        tick_files.line_count(tick_files.read_text_lines(spark, args.raw_dir)).orderBy("file_name").show(1000, False)
+        for row in tick_files.count_file_lines(spark, args.raw_dir).orderBy("file_name").toLocalIterator():
+            print(row.file_name, row.n_lines)
     elif args.command == "daily-lock-report":
         lines = tick_files.read_text_lines(spark, args.raw_dir)
         files.run_daily_lock_report(lines, args.out, args.quarantine)

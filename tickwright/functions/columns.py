@@ -34,7 +34,7 @@ def parse_int(text: Column) -> Column:
     """32-bit integer of an optional sign and one or more decimal digits of any script; else null."""
     src, dst = _decimal_digits()
     ascii_text = F.translate(text, src, dst)
-    return F.when(ascii_text.rlike(r"^[+-]?[0-9]+$"), ascii_text.try_cast("int"))
+    return F.when(ascii_text.rlike(r"^[+-]?[0-9]+\z"), ascii_text.try_cast("int"))
 
 
 def recover_numeric(df: DataFrame, text: str = "flow_text", items: str = "tags") -> DataFrame:
@@ -54,8 +54,8 @@ def recover_numeric(df: DataFrame, text: str = "flow_text", items: str = "tags")
                         .when(~usable, F.lit("divide"))))
 
 
-_PLAIN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+_PLAIN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def parse_instant(text: Column) -> Column:
@@ -64,19 +64,19 @@ def parse_instant(text: Column) -> Column:
     millis = text.try_cast("bigint")
     return (F.when(text.rlike(_PLAIN), F.concat(text, F.lit("Z")).try_cast("timestamp"))
             .when(text.rlike(_ISO), text.try_cast("timestamp"))
-            .when(text.rlike(r"^[0-9]+$") & (millis <= MAX_EPOCH_MS), F.timestamp_millis(millis)))
+            .when(text.rlike(r"^[0-9]+\z") & (millis <= MAX_EPOCH_MS), F.timestamp_millis(millis)))
 
 
 def normalize_timestamps(df: DataFrame, text: str = "sent_text", millis: str = "tstamp") -> DataFrame:
     """Add ``sent_ts``, ``sent_ms``, ``sent_fmt`` (UTC text, fraction dropped) and ``tstamp_ts``.
 
-    ``sent_fmt`` is formatted in the session time zone, which the jobs set to UTC.
+    A ``millis`` beyond the range of timestamps gives null.  ``sent_fmt`` is formatted in the session time zone, which the jobs set to UTC.
     """
     ts = parse_instant(F.col(text))
     return (df.withColumn("sent_ts", ts)
             .withColumn("sent_ms", F.unix_millis("sent_ts"))
             .withColumn("sent_fmt", F.date_format("sent_ts", "yyyy-MM-dd HH:mm:ss"))
-            .withColumn("tstamp_ts", F.timestamp_millis(F.col(millis))))
+            .withColumn("tstamp_ts", F.when(F.col(millis).between(-MAX_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(F.col(millis)))))
 
 
 def interval_wait(ms: Column, interval_ms: int = INTERVAL_MS) -> Column:

@@ -8,6 +8,8 @@ time, then file name, then line number.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,22 +109,36 @@ def net_flow_report(spark: SparkSession, base: str) -> DataFrame:
 def ingest_tick_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Load raw tick lines into the typed tick table and the quarantine, replacing what each file gave before.
 
-    The typed table is partitioned by date and source file and written with dynamic partition
-    overwrite, so a rerun -- or a restart after a stop, since the commit publishes partitions only
-    at the end -- replaces each file's contribution and never adds it twice.
+    Both are appended to under a new run number.  The run's file names are written last, to ``<table>-runs``, and
+    readers take each file's rows of its last recorded run only.  So a corrected file leaves no old row or reject behind, a run
+    that stopped halfway counts for nothing, and a rerun adds nothing.
     """
+    run = F.lit(time.time_ns())
     good, bad = tick_files.scan(lines, fail_on_bad=False)
-    (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date", "file_name").parquet(table_path))
-    (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_name").parquet(quarantine_path))
+    good.withColumn("run", run).write.mode("append").partitionBy("date").parquet(table_path)
+    bad.withColumn("run", run).write.mode("append").parquet(quarantine_path)
+    lines.select("file_name").distinct().withColumn("run", run).write.mode("append").parquet(_runs_path(table_path))
+
+
+def _runs_path(table_path: str) -> str:
+    return table_path.rstrip("/") + "-runs"
+
+
+def _of_last_runs(rows: DataFrame, table_path: str) -> DataFrame:
+    runs = rows.sparkSession.read.schema("file_name STRING, run BIGINT").parquet(_runs_path(table_path))
+    return rows.join(runs.groupBy("file_name").agg(F.max("run").alias("run")), ["file_name", "run"], "left_semi").drop("run")
 
 
 def read_typed_ticks(spark: SparkSession, table_path: str) -> DataFrame:
     """Read the typed tick table written by :func:`ingest_tick_lines`."""
-    schema = ("line_no BIGINT, code STRING, time STRING, dtype INT, price DOUBLE, volume INT, amount BIGINT, "
-              "date DATE, file_name STRING")
-    return spark.read.schema(schema).parquet(table_path).select(*TYPED_COLUMNS)
+    schema = ("file_name STRING, line_no BIGINT, code STRING, time STRING, dtype INT, price DOUBLE, volume INT, amount BIGINT, "
+              "run BIGINT, date DATE")
+    return _of_last_runs(spark.read.schema(schema).parquet(table_path), table_path).select(*TYPED_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, table_path: str, quarantine_path: str) -> DataFrame:
+    """Read the bad lines set apart by :func:`ingest_tick_lines`."""
+    return _of_last_runs(spark.read.parquet(quarantine_path), table_path)
 
 
 def tick_ingest(spark: SparkSession, base: str) -> DataFrame:

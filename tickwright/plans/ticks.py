@@ -181,8 +181,7 @@ def early_lock_streaks(spark: SparkSession, base: str) -> DataFrame:
 
 def tick_dedup(spark: SparkSession, base: str) -> DataFrame:
     """The tick feed with replayed copies removed: one row per arrival id, nothing else changed."""
-    ticks = read_table(spark, base, "ticks")
-    return dedup_prints(ticks, ticks.columns)
+    return dedup_prints(read_table(spark, base, "ticks"))
 
 
 def late_tick_report(spark: SparkSession, base: str, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:

@@ -19,10 +19,10 @@ from tickwright.session import checkpoint_root
 
 REASONS = ["blank", "field_count", "date", "time", "price", "integer"]
 
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
-_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_INTEGER = r"^[+-]?[0-9]+$"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def strip_cr(line: Column) -> Column:
@@ -97,6 +97,22 @@ def line_count(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
+def _text_files(spark: SparkSession, root: str, name_glob: str) -> DataFrame:
+    return (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", name_glob).text(root))
+
+
+def _relative(path: Column, root: str) -> Column:
+    root_marker = "/" + root.split("://")[-1].strip("/") + "/"
+    return F.element_at(F.split(path, F.lit(root_marker), 2), -1)
+
+
+def count_file_lines(spark: SparkSession, root: str, name_glob: str = "*.csv") -> DataFrame:
+    """Per raw text file under ``root`` its number of lines, counted in one scan; empty files have no lines and no row."""
+    lines = _text_files(spark, root, name_glob).select(_relative(F.col("_metadata.file_path"), root).alias("file_name"))
+    return line_count(lines)
+
+
 def read_text_lines(spark: SparkSession, root: str, name_glob: str = "*.csv") -> DataFrame:
     """Read raw text files under ``root`` as ``file_name, line_no, line``, one row per ``\n``-ended line.
 
@@ -106,16 +122,13 @@ def read_text_lines(spark: SparkSession, root: str, name_glob: str = "*.csv") ->
     tagged lines are checkpointed so that both reads of them see the same tags.
     """
     checkpoint_root(spark)
-    raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
-           .option("pathGlobFilter", name_glob).text(root)
+    raw = (_text_files(spark, root, name_glob)
            .select(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_mono"), F.col("value").alias("line"))
            .checkpoint(eager=True))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = (raw.groupBy("_path", "_block").agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_rows"))
               .withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))))
-    root_marker = "/" + root.split("://")[-1].strip("/") + "/"
-    relative = F.element_at(F.split(F.col("_path"), F.lit(root_marker), 2), -1)
     return (raw.join(splits, ["_path", "_block"])
-            .select(relative.alias("file_name"),
+            .select(_relative(F.col("_path"), root).alias("file_name"),
                     (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).alias("line_no"), "line"))
