@@ -28,7 +28,7 @@ def near_duplicate_sets(spark: SparkSession, base: str) -> DataFrame:
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """How many words of each document a mix of the sources by weight takes."""
     docs = documents(spark, base).select("doc_id", "text", "source")
-    mixed = mixing.with_copies(docs)
+    mixed = mixing.with_copies(docs, keep=["doc_id"])
     return mixed.select("doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 

@@ -54,25 +54,27 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
 
 def with_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
                 max_copies: float = MAX_COPIES, seed: int = SEED, doc_id: str = "doc_id", text: str = "text",
-                source: str = "source") -> DataFrame:
-    """The columns of ``docs`` as ``doc`` with ``size``, ``source_size``, ``target`` and ``copies``, one row each.
+                source: str = "source", keep: Sequence[str] | None = None) -> DataFrame:
+    """The columns of ``docs`` (those to ``keep``, or all) as ``doc`` with ``size``, ``source_size``, ``target`` and ``copies``, one row each.
 
     The size is the number of words; null and empty texts have size 0.  A null source is a source like any other.
     The same rows give the same copies, however they are partitioned; equal rows are interchangeable.
     """
     rows = docs.count()
     salts = max(1, bucket_count(rows) // 16)
-    key = F.xxhash64(F.col(f"doc.{doc_id}"), F.lit(seed))
+    key = F.xxhash64(F.col(doc_id), F.lit(seed))
     size_class = F.floor(F.log2(F.col("size") + 1) * CLASSES_PER_DOUBLING)
-    sized = (docs.select(F.struct(*docs.columns).alias("doc"), n_words(F.col(text)).alias("size"),
-                         text_key(F.col(source)).alias("key"))
-             .withColumn("bucket", size_class * salts + F.pmod(key, F.lit(salts))))
+    sized = (docs.select(F.struct(*(keep or docs.columns)).alias("doc"), n_words(F.col(text)).alias("size"),
+                         text_key(F.col(source)).alias("key"), key.alias("place"), F.xxhash64(text).alias("tie"))
+             .withColumn("bucket", size_class * salts + F.pmod("place", F.lit(salts))))
     sizes = (docs.groupBy(F.col(source).alias("source")).agg(F.sum(n_words(F.col(text))).alias("source_size")))
     targets = source_targets(sizes, weights, share, max_copies).withColumn("key", text_key(F.col("source"))).drop("source")
     unit = 1 << UNIT_BITS
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    due = sized.join(targets, "key").withColumn("units", F.least(F.round(expected * unit), F.lit(math.floor(max_copies * unit))).cast("long"))
-    placed = with_total_before(due, "units", "bucket", [F.col("size"), key, F.xxhash64(f"doc.{text}")], "before", "key")
+    # By source and bucket, not by source alone, so that no task gets a whole source.
+    buckets = sized.select("key", "bucket").distinct().join(targets, "key")
+    due = sized.join(buckets, ["key", "bucket"]).withColumn("units", F.least(F.round(expected * unit), F.lit(math.floor(max_copies * unit))).cast("long"))
+    placed = with_total_before(due, "units", "bucket", [F.col("size"), F.col("place"), F.col("tie")], "before", "key")
     start = F.col("before") + F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(unit))
     crossed = F.shiftright(start + F.col("units"), UNIT_BITS) - F.shiftright(start, UNIT_BITS)
     return placed.select("doc", "size", "source_size", "target", crossed.alias("copies"))
