@@ -8,7 +8,7 @@ bilingual.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -29,17 +29,24 @@ _BLANK = 32
 _CHARS_AT_ONCE = 1 << 20
 
 
+def _lower_letters(points: Iterable[int]) -> np.ndarray:
+    """Lower-case letter for each code point; a blank for all that aren't letters."""
+    return np.array([ord(c.lower()[0]) if c.isalpha() else _BLANK for c in map(chr, points)], np.uint32)
+
+
 @cache
 def _letters() -> np.ndarray:
-    """Lower-case letter for each code point below 2^16; a blank for all that aren't letters."""
-    chars = map(chr, range(1 << 16))
-    return np.array([ord(c.lower()[0]) if c.isalpha() else _BLANK for c in chars], np.uint32)
+    return _lower_letters(range(1 << 16))
 
 
 def trigrams(text: str | None) -> np.ndarray:
     """Hashes of a text's letter trigrams, with one blank between words; none for a text without letters."""
     points = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32)
-    letters = np.where(points < 1 << 16, _letters()[points & 0xFFFF], points)
+    letters = _letters()[points & 0xFFFF]
+    rare = points >= 1 << 16
+    if rare.any():
+        distinct, places = np.unique(points[rare], return_inverse=True)
+        letters[rare] = _lower_letters(distinct.tolist())[places]
     letters = np.concatenate(([_BLANK], letters, [_BLANK])).astype(np.uint32)
     letters = letters[np.concatenate(([True], (letters[1:] != _BLANK) | (letters[:-1] != _BLANK)))]
     if len(letters) < 3:
@@ -57,18 +64,19 @@ class LanguageModel:
 
     def shares(self, grams: np.ndarray) -> list[tuple[str, float]]:
         """The languages of a text with their shares, largest first."""
-        p = self.table[grams]
+        distinct, counts = np.unique(grams, return_counts=True)
+        p = self.table[distinct]
 
         def fitted(chosen: np.ndarray) -> tuple[np.ndarray, float]:
             own = p[:, chosen]
             share = np.full(len(chosen), 1 / len(chosen))
             for _ in range(STEPS if len(chosen) > 1 else 0):
-                new = share * ((1 / (own @ share)) @ own) / len(own)
+                new = share * ((counts / (own @ share)) @ own) / len(grams)
                 done = np.abs(new - share).max() < 1e-3
                 share = new
                 if done:
                     break
-            return share, float(np.log(own @ share).sum())
+            return share, float(counts @ np.log(own @ share))
 
         share, _ = fitted(np.arange(len(self.names)))
         order = np.argsort(-share, kind="stable")

@@ -55,10 +55,13 @@ def find_secrets(text: str | None, encoding: tiktoken.Encoding) -> list[tuple[st
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = list(found)
+    known = sorted((start, end) for _, start, end in found)
+    at, known_end = 0, 0
     for m in CANDIDATE.finditer(text):
-        if (not HARMLESS.fullmatch(m[0]) and not any(a < m.end() and m.start() < b for _, a, b in known)
-                and chars_per_token(m[0], encoding) < MAX_CHARS_PER_TOKEN):
+        while at < len(known) and known[at][0] < m.end():
+            known_end = max(known_end, known[at][1])
+            at += 1
+        if known_end <= m.start() and not HARMLESS.fullmatch(m[0]) and chars_per_token(m[0], encoding) < MAX_CHARS_PER_TOKEN:
             found.append(("random", *m.span()))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
