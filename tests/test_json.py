@@ -165,3 +165,13 @@ def test_envelope_batches(spark, sf0001):
         assert list(doc) == ["tstamp", "data", "msg"]
         assert doc["tstamp"] == 1495782331000 and doc["msg"] == 'made-up "note"'
         assert doc["data"] == json.loads(plain.doc)
+
+
+def test_sparse_export_leaves_out_absent_entries(spark):
+    rows = [(1, ["45", None, None, "90"], "a \"b\"\n", None), (1, ["45", None, None, "90"], "a \"b\"\n", None),
+            (2, None, None, None), (3, [None], "", "\u00e9 /"), (4, [], "x", "x")]
+    msgs = spark.createDataFrame(rows, "msg_id LONG, tags ARRAY<STRING>, sent_text STRING, flow_text STRING")
+    found = {r.msg_id: r.doc for r in segments.sparse_messages(msgs).collect()}
+    assert found == {1: r'{"tags":["45","90"],"texts":{"sent_text":"a \"b\"\n"}}', 2: '{"texts":{}}',
+                     3: '{"tags":[],"texts":{"sent_text":"","flow_text":"\u00e9 /"}}',
+                     4: '{"tags":[],"texts":{"sent_text":"x","flow_text":"x"}}'}

@@ -83,6 +83,19 @@ def json_export_nulls(spark: SparkSession, base: str) -> DataFrame:
     return inst.select("list_pos", js.to_compact_json(_instrument_fields(), keep_nulls=True).alias("doc"))
 
 
+def json_export_sparse(spark: SparkSession, base: str) -> DataFrame:
+    """Each message's tags and original texts as compact JSON, absent list elements and map entries left out."""
+    return sparse_messages(read_table(spark, base, "messages"))
+
+
+def sparse_messages(msgs: DataFrame) -> DataFrame:
+    names = ["sent_text", "flow_text"]
+    texts = F.map_from_arrays(F.array(*map(F.lit, names)), F.array(*names))
+    fields = [F.filter("tags", lambda tag: tag.isNotNull()).alias("tags"),
+              F.map_filter(texts, lambda _, value: value.isNotNull()).alias("texts")]
+    return distinct_messages(msgs, ["tags", *names]).select("msg_id", js.to_compact_json(fields).alias("doc"))
+
+
 def json_export_pretty(spark: SparkSession, base: str) -> DataFrame:
     """Instrument-list lines and messages as indented JSON documents (``source, id, doc``)."""
     apply_job_settings(spark)

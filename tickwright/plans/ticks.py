@@ -26,6 +26,10 @@ TOP_K = 10
 SHIFT_DAYS = 6
 # A print counts as late when it reached us more than this many seconds after its time.
 LATE_AFTER_SECONDS = 60
+# Length of the intervals that locks are counted in.
+LOCK_INTERVAL_MINUTES = 5
+# An instrument is hot on a date when it has more than this share of the date's prints, in percent.
+HOT_PERCENT = 5
 # Relative accuracy settings of the approximate jobs.
 QUANTILE_ACCURACY = 10000
 DISTINCT_RSD = 0.01
@@ -179,6 +183,31 @@ def early_lock_streaks(spark: SparkSession, base: str) -> DataFrame:
             .drop("_streak"))
 
 
+def lock_time_by_interval(spark: SparkSession, base: str, minutes: int = LOCK_INTERVAL_MINUTES) -> DataFrame:
+    """Per date and interval of the morning session: series that locked in it, and that had locked by its end.
+
+    Every interval of a date with prints has a row.  Locks before the open count in the first interval.
+    """
+    ends = range(minutes, int(series_ops.CAP_MINUTES) + 1, minutes)
+    locked = F.array(*[F.count_if(F.col("lock_minutes") < end) for end in ends])
+    per_date = lock_records(spark, base).groupBy("date").agg(F.count(F.lit(1)).alias("n_series"), locked.alias("_locked"))
+    opened = F.timestamp_add("SECOND", series_ops.clock_seconds(F.lit(series_ops.OPEN_TIME)), F.col("date").cast("timestamp_ntz"))
+    start = F.timestamp_add("MINUTE", F.col("_at") * minutes, opened)
+    before = F.coalesce(F.get("_locked", F.col("_at") - 1), F.lit(0))
+    return (per_date.select("date", "n_series", "_locked", F.posexplode("_locked").alias("_at", "n_locked"))
+            .select(start.alias("interval_start"), F.timestamp_add("MINUTE", F.lit(minutes), start).alias("interval_end"),
+                    "n_series", (F.col("n_locked") - before).alias("n_new"), "n_locked"))
+
+
+def hot_series_report(spark: SparkSession, base: str, percent: int = HOT_PERCENT) -> DataFrame:
+    """Instrument-days with more than ``percent`` of their date's prints, whatever the prints' prices."""
+    series = dedup_prints(read_table(spark, base, "ticks"), ["date", "code"]).groupBy("date", "code").agg(F.count(F.lit(1)).alias("n_prints"))
+    # one row per instrument and date is left here
+    day = series.withColumn("day_prints", F.sum("n_prints").over(Window.partitionBy("date")))
+    return (day.where(100 * F.col("n_prints") > percent * F.col("day_prints"))
+            .withColumn("share", F.col("n_prints").cast("double") / F.col("day_prints")))
+
+
 def tick_dedup(spark: SparkSession, base: str) -> DataFrame:
     """The tick feed with replayed copies removed: one row per arrival id, nothing else changed."""
     return dedup_prints(read_table(spark, base, "ticks"))
@@ -321,6 +350,17 @@ early AS (SELECT l.code, l.date, d.day FROM locks l JOIN days d ON l.date = d.da
 SELECT code, min(date) AS start_date, max(date) AS end_date, count(*) AS n_days
 FROM (SELECT *, day - row_number() OVER (PARTITION BY code ORDER BY day) AS streak FROM early)
 GROUP BY code, streak"""
+LOCK_TIME_BY_INTERVAL_SQL = f"""WITH {SERIES_SQL},
+slots AS (SELECT date, slot FROM (SELECT DISTINCT date FROM locks), range(24) AS r(slot)),
+numbered AS (SELECT date, CASE WHEN lock_minutes < 120 THEN greatest(0, floor(lock_minutes / 5)) END AS slot FROM locks)
+SELECT s.date::TIMESTAMP + to_minutes(570 + 5 * s.slot) AS interval_start,
+       s.date::TIMESTAMP + to_minutes(575 + 5 * s.slot) AS interval_end, count(*) AS n_series,
+       count(*) FILTER (WHERE n.slot = s.slot) AS n_new, count(*) FILTER (WHERE n.slot <= s.slot) AS n_locked
+FROM slots s JOIN numbered n ON s.date = n.date GROUP BY s.date, s.slot"""
+HOT_SERIES_REPORT_SQL = """WITH series AS (SELECT date, code, count(DISTINCT seq) AS n_prints FROM ticks GROUP BY date, code),
+days AS (SELECT date, count(DISTINCT seq) AS day_prints FROM ticks GROUP BY date)
+SELECT date, code, n_prints, day_prints, n_prints / day_prints AS share
+FROM series JOIN days USING (date) WHERE 20 * n_prints > day_prints"""
 TICK_DEDUP_SQL = "SELECT DISTINCT * FROM ticks"
 LATE_TICK_REPORT_SQL = """WITH t AS (
   SELECT DISTINCT date, time, seq, recv_ts FROM ticks),
@@ -384,6 +424,8 @@ SQL = {
     "locks_with_net_flow": LOCKS_WITH_NET_FLOW_SQL,
     "instrument_lock_history": INSTRUMENT_LOCK_HISTORY_SQL,
     "early_lock_streaks": EARLY_LOCK_STREAKS_SQL,
+    "lock_time_by_interval": LOCK_TIME_BY_INTERVAL_SQL,
+    "hot_series_report": HOT_SERIES_REPORT_SQL,
     "tick_dedup": TICK_DEDUP_SQL,
     "late_tick_report": LATE_TICK_REPORT_SQL,
     "tick_day_slice": TICK_DAY_SLICE_SQL,
