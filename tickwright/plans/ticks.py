@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickwright.operators import flow as flow_ops
 from tickwright.operators import series as series_ops
-from tickwright.operators.prints import dedup_prints, valid_prints
+from tickwright.operators.prints import dedup_prints, finite_price, valid_prints
 from tickwright.operators.ranking import with_row_number
 from tickwright.sources.tables import read_table
 
@@ -171,7 +171,8 @@ def early_lock_streaks(spark: SparkSession, base: str) -> DataFrame:
     code, whose window holds at most one row per trading date.
     """
     locks = lock_records(spark, base)
-    dates = locks.select("date").distinct()
+    # a date with a valid print has a series, so its locks needn't be computed to know it
+    dates = read_table(spark, base, "ticks").where(finite_price()).select("date").distinct()
     numbered = dates.withColumn("_day", F.row_number().over(Window.orderBy("date")))
     early = (locks.where(F.col("lock_minutes") < series_ops.CAP_MINUTES)
              .join(F.broadcast(numbered), "date"))
