@@ -219,6 +219,18 @@ def lock_records(prints: DataFrame, spec: SeriesSpec = TICK_SERIES, tolerance: f
     return lock_time(longest_close_run(runs, spec), spec, open_time, cap_minutes)
 
 
+def series_ends(prints: DataFrame, spec: SeriesSpec = TICK_SERIES) -> DataFrame:
+    """Per series, the prices of its first and last print: ``open_price`` and ``close_price``.
+
+    Prints of one time are joined first, so a hot series is spread over many tasks and the buffers have fixed width.
+    """
+    last = spec.order[-1]
+    by_time = (prints.groupBy(*spec.keys, spec.time)
+               .agg(F.min_by(spec.price, last).alias("_first"), F.max_by(spec.price, last).alias("_last"))
+               .withColumn("_secs", clock_seconds(F.col(spec.time))))
+    return by_time.groupBy(*spec.keys).agg(F.min_by("_first", "_secs").alias("open_price"), F.max_by("_last", "_secs").alias("close_price"))
+
+
 def early_lock_report(locks: DataFrame, date: str = "date", code: str = "code",
                       cap_minutes: float = CAP_MINUTES) -> DataFrame:
     """Per date, the series that locked before the cap, sorted by code; a date with none keeps an empty list.

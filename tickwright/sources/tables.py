@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TICKS_SCHEMA = ("date DATE, code STRING, time STRING, dtype INT, price DOUBLE, volume INT, "
                 "amount BIGINT, seq BIGINT, recv_ts TIMESTAMP_NTZ")
+PRICE_LIMITS_SCHEMA = "date DATE, code STRING, ref_price DOUBLE, up_limit DOUBLE, down_limit DOUBLE"
 TICK_LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
 INSTRUMENTS_SCHEMA = "list_pos BIGINT, code STRING, name STRING, board STRING, listed DATE"
 CELLS_SCHEMA = "row_key BINARY, family STRING, qualifier STRING, version BIGINT, value BINARY"
@@ -21,6 +22,7 @@ MESSAGES_SCHEMA = ("msg_id BIGINT, tstamp BIGINT, sent_text STRING, kind STRING,
 
 SCHEMAS = {
     "ticks": TICKS_SCHEMA,
+    "price_limits": PRICE_LIMITS_SCHEMA,
     "tick_lines": TICK_LINES_SCHEMA,
     "instruments": INSTRUMENTS_SCHEMA,
     "cells": CELLS_SCHEMA,
