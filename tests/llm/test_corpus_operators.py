@@ -99,6 +99,16 @@ def test_benchmark_items_are_found_whole_and_edited(spark):
     assert decontamination.benchmark_matches(docs_of(spark, rows), items.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("every", [3, 4, 5])
+def test_items_with_evenly_changed_words_are_found(spark, every):
+    item, noise = random_texts(1, 41, seed=7)[0], random_texts(2, 300, seed=8)
+    edited = " ".join("changed" if k % every == every - 1 else w for k, w in enumerate(item.split()))
+    docs = docs_of(spark, [(1, f"{noise[0]} {edited} {noise[1]}", "s"), (2, noise[0], "s"), (3, item, "s")])
+    items = spark.createDataFrame([(10, item)], "item_id LONG, text STRING")
+    found = {r.doc_id: r.similarity for r in decontamination.benchmark_matches(docs, items).collect()}
+    assert set(found) == {1, 3} and 0.5 <= found[1] < 0.75
+
+
 def test_alignment_equals_the_plain_recurrence():
     rng = np.random.default_rng(2)
     for _ in range(50):

@@ -2,9 +2,9 @@
 
 Exact search misses changed copies and aligning everything with everything is far too much, so two steps find the pairs:
 
-* Seeds: each item's rarer half of word trigrams, by the number of documents that have them.  Being each
-  item's own half, it stays even if the item was copied into a great many documents.
-* Alignment: where a document has a seed, the item is aligned with the words around it by Smith-Waterman, which allows
+* Seeds: all word pairs of an item.  A passage is looked at if it has several of them at about the same offset, far fewer than
+  are left when every third word was changed.
+* Alignment: there, the item is aligned with the words around it by Smith-Waterman, which allows
   for changed, added and missing words.  The score as a share of the best possible one is the similarity.
 
 The items are the query set.  They are taken in blocks of bounded size, each sent to all tasks, and every document is searched
@@ -14,7 +14,7 @@ for every block.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
@@ -27,7 +27,12 @@ from pyspark.sql.functions import arrow_udf
 
 from tickwright.llm.text import free_name
 
-SEED_WORDS = 3
+# Shorter items can't be told from chance.
+MIN_WORDS = 3
+# A passage needs two of an item's word pairs, or one for so many of its words if that is more.
+WORDS_PER_HIT = 6
+# Long texts are searched by pieces of so many words, which bounds the memory that their pairs take.
+_WORDS_AT_ONCE = 1 << 14
 MIN_SIMILARITY = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
 # Words of benchmark text that are sent to the tasks at once: about 100 MB there.
@@ -59,64 +64,84 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
 
 @dataclass
 class Items:
-    """A block of benchmark items with their words as numbers, and their trigrams with where they occur."""
+    """A block of benchmark items with their words as numbers, and their different word pairs, sorted.
+
+    ``items`` and ``offsets`` say where the pairs occur, those of pair k from ``first[k]`` on.
+    """
 
     ids: list[int | None] = field(default_factory=list)
     texts: list[np.ndarray] = field(default_factory=list)
     vocabulary: dict[str, int] = field(default_factory=dict)
-    grams: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    places: dict[int, list[tuple[int, int]]] = field(default_factory=dict)
+    pairs: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    items: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    offsets: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    first: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
+    sizes: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    longest: int = 0
 
     def add(self, item_id: int | None, text: list[str]) -> None:
         self.ids.append(item_id)
         self.texts.append(np.array([self.vocabulary.setdefault(w, len(self.vocabulary)) for w in text], np.int64))
 
-    def trigrams(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of a text's trigrams that only have known words, and where they start."""
-        if len(numbers) < SEED_WORDS:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        a, b, c = numbers[:-2], numbers[1:-1], numbers[2:]
-        at = np.flatnonzero((a >= 0) & (b >= 0) & (c >= 0))
-        size = len(self.vocabulary)
-        return (a[at] * size + b[at]) * size + c[at], at
-
-    def index(self, document_counts: dict[int, int] | None = None) -> None:
-        """Look out for all trigrams, or for each item's rarer half if their document counts are given."""
-        places = defaultdict(list)
-        for item, text in enumerate(self.texts):
-            grams, at = self.trigrams(text)
-            counts = np.array([document_counts.get(g, 0) for g in grams.tolist()]) if document_counts is not None else np.zeros(len(grams))
-            rare = counts <= np.median(counts) if len(grams) else []
-            for gram, start in zip(grams[rare].tolist(), at[rare].tolist(), strict=True):
-                places[gram].append((item, start))
-        self.places, self.grams = dict(places), np.array(sorted(places), np.int64)
-
-    def hits(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text's words as numbers (-1: no item has it), the indexed trigrams it has, and where."""
-        known = self.vocabulary.get
-        numbers = np.array([known(w, -1) for w in words(text)], np.int64)
-        grams, at = self.trigrams(numbers)
-        if not len(grams) or not len(self.grams):
-            return numbers, grams[:0], at[:0]
-        there = self.grams[np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)] == grams
-        return numbers, grams[there], at[there]
+    def word_pairs(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of a text's pairs of known words, and where they start."""
+        a, b = numbers[:-1], numbers[1:]
+        at = np.flatnonzero((a >= 0) & (b >= 0))
+        return a[at] * len(self.vocabulary) + b[at], at
+
+    def index(self) -> None:
+        found = [self.word_pairs(text) for text in self.texts]
+        pairs = np.concatenate([pairs for pairs, _ in found])
+        order = np.argsort(pairs, kind="stable")
+        self.pairs, first = np.unique(pairs[order], return_index=True)
+        self.first, self.offsets = np.append(first, len(pairs)), np.concatenate([at for _, at in found])[order]
+        self.items = np.repeat(np.arange(len(found)), [len(at) for _, at in found])[order]
+        self.sizes = np.array([len(text) for text in self.texts])
+        self.longest = int(self.sizes.max())
+
+    def starts(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Items with enough pairs close together, and where in the text each of these pairs would have its item start."""
+        pairs, at = self.word_pairs(numbers)
+        known = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        there = self.pairs[known] == pairs
+        known, at = known[there], at[there]
+        first = self.first[known]
+        n = self.first[known + 1] - first
+        places = np.arange(n.sum()) + np.repeat(first - n.cumsum() + n, n)
+        items, starts = self.items[places], np.repeat(at, n) - self.offsets[places]
+        # Items lie so far apart on one line that no window reaches from one to the next.
+        line = items * (len(numbers) + 3 * self.longest) + starts
+        order = np.argsort(line)
+        line, items, starts = line[order], items[order], starts[order]
+        size = self.sizes[items]
+        ends = np.searchsorted(line, line + size // 2, "right")
+        enough = ends - np.arange(len(line)) >= np.maximum(2, size // WORDS_PER_HIT)
+        change = np.bincount(np.flatnonzero(enough), minlength=len(line) + 1) - np.bincount(ends[enough], minlength=len(line) + 1)
+        within = change.cumsum()[:-1] > 0
+        return items[within], starts[within]
 
     def matches(self, text: str | None, min_similarity: float) -> Iterator[tuple]:
         """``RESULT`` of each item that the text has, at its best place."""
-        numbers, grams, at = self.hits(text)
-        starts = defaultdict(set)
-        for gram, place in zip(grams.tolist(), at.tolist(), strict=True):
-            for item, offset in self.places[gram]:
-                starts[item].add(place - offset)
-        for item, found in sorted(starts.items()):
+        known = self.vocabulary.get
+        numbers = np.array([known(w, -1) for w in words(text)], np.int64)  # -1: no item has the word
+        found = defaultdict(set)
+        overlap = 2 * self.longest
+        for at in range(0, len(numbers), _WORDS_AT_ONCE):
+            for item, start in zip(*(x.tolist() for x in self.starts(numbers[at:at + _WORDS_AT_ONCE + overlap])), strict=True):
+                found[item].add(at + start)
+        for item, starts in found.items():
             sought = self.texts[item]
             spans: list[list[int]] = []
-            for start in sorted(found):
+            for start in sorted(starts):
                 low, high = max(0, start - len(sought) // 2), start + len(sought) + len(sought) // 2
                 if spans and low <= spans[-1][1]:
                     spans[-1][1] = high
                 else:
                     spans.append([low, high])
+            # No alignment matches more words than the item shares with the passage.
+            spans = [(low, high) for low, high in spans if np.isin(sought, numbers[low:high]).sum() >= min_similarity * len(sought)]
+            if not spans:
+                continue
             score, end, low = max((*align(sought, numbers[low:high]), low) for low, high in spans)
             similarity = score / (MATCH * len(sought))
             if similarity >= min_similarity:
@@ -130,35 +155,15 @@ def _blocks(items: DataFrame, item_id: str, text: str) -> Iterator[Items]:
     block, size = Items(), 0
     for row in items.select(item_id, text).toLocalIterator():
         found = words(row[1])
-        if len(found) >= SEED_WORDS:
+        if len(found) >= MIN_WORDS:
             block.add(row[0], found)
             size += len(found)
         if size >= BLOCK_WORDS:
+            block.index()
             yield block
             block, size = Items(), 0
     if size:
-        yield block
-
-
-def _document_counts(docs: DataFrame, text: str, block: Items) -> dict[int, int]:
-    """Number of documents that have each of the block's trigrams."""
-    shared = docs.sparkSession.sparkContext.broadcast(block)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[int] = Counter()
-        for batch in batches:
-            for one in batch.column(0).to_pylist():
-                found.update(set(shared.value.hits(one)[1].tolist()))
-        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(found.values(), pa.int64())], names=["gram", "n"])
-
-    counted = docs.select(text).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    return {row.gram: row.n for row in counted.toLocalIterator()}
-
-
-def _indexed_blocks(docs: DataFrame, text: str, items: DataFrame, item_id: str, item_text: str) -> Iterator[Items]:
-    for block in _blocks(items, item_id, item_text):
         block.index()
-        block.index(_document_counts(docs, text, block))
         yield block
 
 
@@ -174,7 +179,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id",
     fields = [f.split() for f in RESULT.split(", ")]
     spark, found = docs.sparkSession, []
     id_type = docs.schema[doc_id].dataType.simpleString()
-    for block in _indexed_blocks(docs, text, items, item_id, item_text):
+    for block in _blocks(items, item_id, item_text):
         shared = spark.sparkContext.broadcast(block)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -199,7 +204,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", ite
     """The documents that hold no benchmark item, with their columns as they are."""
     number = free_name(docs, "_has_item")
     kept = docs
-    for block in _indexed_blocks(docs, text, items, item_id, item_text):
+    for block in _blocks(items, item_id, item_text):
         kept = kept.withColumn(number, _has_item(block, docs, min_similarity)(F.col(text))).where(~F.col(number)).drop(number)
     return kept
 
