@@ -1,7 +1,8 @@
 """Main text of web pages by the maximum-scoring run of words and tags.
 
 Words score positive and tags negative, so prose stands out from menus and other markup.  One scan finds the contiguous run
-with the highest sum; the element around that run is the article.  Parts that are never article text, such as
+with the highest sum.  The article is the ``article`` or ``main`` element around that run or, without one, the element around it,
+widened as long as what else its parent holds is mostly prose.  Parts that are never article text, such as
 scripts, menus, forms or comments, are skipped by their element, role or class.
 
 The cost of a tag is learned from pages that mark their article themselves: a tag that mostly stands outside of articles
@@ -23,6 +24,8 @@ from pyspark.sql.functions import arrow_udf
 WORD_SCORE = 1.0
 # A tag costs 1 if all its uses lie in articles and this much more if none do.
 OUTSIDE_COST = 9.0
+# A block is prose if it has so many words outside of links, and at least as many as in links.
+MIN_PROSE_WORDS = 6
 # Elements whose content is no text of the page, up to the end tag even if it looks like markup.
 RAW = frozenset("script style textarea title noscript template iframe svg math object".split())
 # Elements, roles and words of classes or ids for parts that don't belong to an article.
@@ -66,10 +69,14 @@ def _skipped(tag: str, attributes: str, in_article: bool) -> bool:
     return bool(_HIDDEN.search(attributes))
 
 
-def parts(html: str) -> Iterator[tuple[str, str, tuple[int, ...], bool]]:
-    """The page as ``(tag, text, path, in_article)``: a tag with empty text, or text with an empty tag.
+Part = tuple[str, str, tuple[int, ...], tuple[int, ...], bool]
 
-    ``path`` numbers the open elements that can hold an article.  Skipped parts are left out; tags and text after a page
+
+def parts(html: str) -> Iterator[Part]:
+    """The page as ``(tag, text, path, articles, in_link)``: a tag with empty text, or text with an empty tag.
+
+    ``path`` numbers the open elements that can hold an article; ``articles`` has, from the outermost, how long the path is at
+    each that is marked as one.  Skipped parts are left out; tags and text after a page
     breaks off count as far as they go.
     """
     open_tags: list[tuple[str, int]] = []
@@ -78,11 +85,15 @@ def parts(html: str) -> Iterator[tuple[str, str, tuple[int, ...], bool]]:
     def path() -> tuple[int, ...]:
         return tuple(k for tag, k in open_tags if tag not in INLINE and tag not in ENDED_BY)
 
+    def articles() -> tuple[int, ...]:
+        holders = [tag for tag, _ in open_tags if tag not in INLINE and tag not in ENDED_BY]
+        return tuple(k for k, tag in enumerate(holders, 1) if tag in ARTICLE)
+
     while at < n:
         m = _MARKUP.search(html, at)
         text = html[at:m.start() if m else n]
         if text and not skip_depth:
-            yield "", text, path(), any(t in ARTICLE for t, _ in open_tags)
+            yield "", text, path(), articles(), any(t == "a" for t, _ in open_tags)
         if not m:
             return
         at, tag = max(m.end(), at + 1), (m[2] or "").lower()
@@ -93,17 +104,16 @@ def parts(html: str) -> Iterator[tuple[str, str, tuple[int, ...], bool]]:
             if not places:
                 continue
             if not skip_depth:
-                yield tag, "", path(), any(t in ARTICLE for t, _ in open_tags)
+                yield tag, "", path(), articles(), False
             del open_tags[places[-1]:]
             skip_depth = skip_depth if len(open_tags) >= skip_depth else 0
             continue
         while not skip_depth and open_tags and tag in ENDED_BY.get(open_tags[-1][0], ()):
             open_tags.pop()
-        in_article = any(t in ARTICLE for t, _ in open_tags)
         number += 1
-        skipped = not skip_depth and _skipped(tag, m[3], in_article)
+        skipped = not skip_depth and _skipped(tag, m[3], bool(articles()))
         if not skip_depth and not skipped:
-            yield tag, "", path(), in_article
+            yield tag, "", path(), articles(), False
         if tag in VOID or (m[3].endswith("/") and tag in ("svg", "math")):
             continue
         if tag in RAW:
@@ -115,12 +125,38 @@ def parts(html: str) -> Iterator[tuple[str, str, tuple[int, ...], bool]]:
             skip_depth = len(open_tags)
 
 
+def _shared(a: tuple[int, ...], b: tuple[int, ...]) -> int:
+    """Number of elements that two paths have in common."""
+    return next((k for k, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
+
+
+def _widened(inside: tuple[int, ...], found: list[Part]) -> tuple[int, ...]:
+    """Path of the widest element around ``inside`` to which each level adds mostly prose."""
+    # Words that each wider element adds, in prose and in all.
+    prose, every = [0] * (len(inside) + 1), [0] * (len(inside) + 1)
+    level = n_words = n_linked = 0
+    for tag, text, path, _, in_link in [*found, ("p", "", (), (), False)]:
+        if tag and tag not in INLINE:
+            every[level] += n_words
+            if n_words - n_linked >= max(MIN_PROSE_WORDS, n_linked):
+                prose[level] += n_words
+            n_words = n_linked = 0
+        elif text.strip():
+            level = _shared(inside, path)
+            n_words += len(text.split())
+            n_linked += len(text.split()) if in_link else 0
+    depth = len(inside)
+    while depth and 2 * prose[depth - 1] >= every[depth - 1]:
+        depth -= 1
+    return inside[:depth]
+
+
 def main_text(html: str | None, costs: dict[str, float]) -> str:
     """The article's blocks, one on a line, with references decoded and white space made single blanks."""
     found = list(parts(html or ""))
     best = total = 0.0
     start = first = last = 0
-    for k, (tag, text, _, _) in enumerate(found):
+    for k, (tag, text, *_) in enumerate(found):
         total += WORD_SCORE * len(text.split()) if text else -costs.get(tag, 1 + OUTSIDE_COST)
         if total <= 0:
             total, start = 0.0, k + 1
@@ -129,12 +165,15 @@ def main_text(html: str | None, costs: dict[str, float]) -> str:
     if not best:
         return ""
     # The innermost element that holds the whole run.
-    texts = [path for _, text, path, _ in found[first:last + 1] if text.strip()]
+    texts = [path for _, text, path, _, _ in found[first:last + 1] if text.strip()]
     inside = texts[0]
     for path in texts:
-        inside = inside[:next((k for k, (a, b) in enumerate(zip(inside, path, strict=False)) if a != b), min(len(inside), len(path)))]
+        inside = inside[:_shared(inside, path)]
+    articles = next(depths for _, text, _, depths, _ in found[first:last + 1] if text.strip())
+    around = max((depth for depth in articles if depth <= len(inside)), default=0)
+    inside = inside[:around] if around else _widened(inside, found)
     blocks, block = [], []
-    for tag, text, path, _ in found:
+    for tag, text, path, _, _ in found:
         if tag and tag not in INLINE:
             blocks.append(block)
             block = []
@@ -150,7 +189,7 @@ def _count_tags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     every: Counter[str] = Counter()
     for batch in batches:
         for html in batch.column(0).to_pylist():
-            found = [(tag, in_article) for tag, _, _, in_article in parts(html or "") if tag in KNOWN_TAGS]
+            found = [(tag, in_article) for tag, _, _, in_article, _ in parts(html or "") if tag in KNOWN_TAGS]
             if any(in_article for _, in_article in found):
                 every.update(tag for tag, _ in found)
                 inside.update(tag for tag, in_article in found if in_article)
