@@ -84,6 +84,12 @@ def test_near_duplicates_keep_one_of_each(spark):
     assert near_duplicates.drop_near_duplicates(docs_of(spark, rows).limit(0)).count() == 0
 
 
+def test_different_texts_under_one_id_are_kept(spark):
+    a, b, c = random_texts(3, 400, seed=3)
+    docs = docs_of(spark, [(1, a, "s"), (1, b, "s"), (1, b, "s"), (2, b, "s"), (3, c, "s")])
+    assert sorted((r.doc_id, r.text) for r in near_duplicates.drop_near_duplicates(docs).collect()) == sorted([(1, a), (1, b), (3, c)])
+
+
 def test_benchmark_items_are_found_whole_and_edited(spark):
     item, other = random_texts(2, 40, seed=5)
     edited = item.split()

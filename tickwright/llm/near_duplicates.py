@@ -182,12 +182,13 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
                          shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``docs`` with one document of each set of near duplicates, the one with the smallest id.
 
-    Where rows share that id, the one whose text hashes lowest stays.  Rows without id are told apart by their text.
-    All columns are kept as they are.
+    Where rows share that id, the one whose text hashes lowest stays, so different texts under one id are told apart.  Rows
+    without id go by their text.  All columns are kept as they are.
     """
     key, place = free_name(docs, "_key"), free_name(docs, "_place")
-    keyed = docs.withColumn(key, F.coalesce(F.col(doc_id), F.xxhash64(text)))
+    text_hash = F.xxhash64(text)
+    keyed = docs.withColumn(key, F.struct(F.coalesce(F.col(doc_id), text_hash).alias("id"), text_hash.alias("text_hash")))
     kept = (near_duplicates(keyed, key, text, shingle_words, max_distance)
             .where("doc_id = component_id").select(F.col("doc_id").alias(key)).distinct())
-    first = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(text)))
+    first = F.row_number().over(Window.partitionBy(key).orderBy(key))
     return keyed.join(kept, key, "left_semi").withColumn(place, first).where(F.col(place) == 1).select(*docs.columns)
