@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import decontamination, language_id, main_text, mixing, near_duplicates, quality, secret_spans, sharding, url_filter, word_model
+from tickwright.llm import decontamination, language_id, main_text, mixing, near_duplicates, quality, secret_spans, sharding, top_vectors, url_filter, word_model
 from tickwright.llm.text import documents
 
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
@@ -99,3 +99,12 @@ def document_scores(spark: SparkSession, base: str) -> DataFrame:
     """Log10 probability of each document under a bigram model of six sevenths of them; ``held_out`` marks the others."""
     scored = word_model.score_texts(documents(spark, base), ~_held_out(7))
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The ten vectors of highest inner product for every hundredth one, in whole steps of 1/1024; null and non-finite ones take no part."""
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    vectors = documents(spark, base, "embeddings").where(finite).select(
+        F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"))
+    found = top_vectors.top_vectors(vectors, vectors.where("id % 100 = 0"))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
