@@ -2,12 +2,12 @@
 
 Two words are near if one inserted, deleted or replaced letter turns one into the other.  Every word is cut into grams, one
 from each letter on: a gram starts with two letters and grows while it is frequent in the vocabulary, up to
-``min_letters - 1``.  So frequent beginnings give longer, rarer grams.  An edit can only change the grams that reach over
-it.  The most that any single edit of a word can change is its bound; the others are the same in every near word.
+``LONGEST_GRAM``.
 
-Hence of the grams of two near words, put in one order with the rare ones first, the first common one is among the first
-``bound + 1`` of each.  As that gram is untouched, the edit lies wholly after or wholly before it, and the words are equal up
-to its end or from its start.  Words are joined by these parts and then compared letter by letter.
+An edit only affects the grams that reach over its place.  For each place, the affected grams are bounded by the last gram
+that ends before it and the first that starts after it, and near words have all grams outside these bounds in common.  So the
+lists of these grams are merged by joining words on what lies before and after the bounds at once.  Words that meet there differ
+in a few letters at most and are compared letter by letter.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,7 +29,9 @@ MIN_COUNT = 2
 RATIO = 10
 # A gram is frequent if it starts at more than this part of all letters, so there are fewer frequent ones of each length.
 FREQUENT_GRAMS = 50_000
+LONGEST_GRAM = 4
 _END = "$"
+_CONTEXT = 16
 _WORDS_AT_ONCE = 1 << 18
 
 
@@ -55,14 +56,14 @@ def _counts(counts: Counter[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], names=["word", "n"])
 
 
-def frequent_grams(words: DataFrame, longest: int) -> dict[str, int]:
-    """How often each frequent gram of 2 to ``longest`` letters occurs in the vocabulary; a word's end counts as a letter."""
+def frequent_grams(words: DataFrame) -> set[str]:
+    """The frequent grams of the vocabulary that a longer one may go on from; a word's end counts as a letter."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
         for batch in batches:
             for word in batch.column(0).to_pylist():
                 ended = word + _END
-                counts.update(ended[p:q] for p in range(len(word)) for q in range(p + 2, min(p + longest, len(ended)) + 1))
+                counts.update(ended[p:q] for p in range(len(word)) for q in range(p + 2, min(p + LONGEST_GRAM, len(ended) + 1)))
                 if len(counts) > _WORDS_AT_ONCE:
                     yield _counts(counts)
                     counts.clear()
@@ -70,50 +71,47 @@ def frequent_grams(words: DataFrame, longest: int) -> dict[str, int]:
 
     letters = words.agg(F.sum(F.char_length("word"))).first()[0] or 0
     found = words.select("word").mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return {r["word"]: r["n"] for r in found.where(F.col("n") > max(1, letters / FREQUENT_GRAMS)).toLocalIterator()}
+    return {r["word"] for r in found.where(F.col("n") > max(1, letters / FREQUENT_GRAMS)).toLocalIterator()}
 
 
-def shared_parts(word: str, frequent: dict[str, int], longest: int) -> set[str]:
-    """Beginnings (``<...``) and endings (``>...``) of a word; it has at least one in common with every near word."""
-    ended = word + _END
-    grams, reach = [], [0] * (len(ended) + 1)
-    for start in range(len(word)):
+def unaffected_parts(word: str, frequent: set[str]) -> set[str]:
+    """For each place of an edit, what it leaves alone of a word; a near word has at least one of these, too.
+
+    Of long words, only the letters closest to the place are given, with the number of all.
+    """
+    ended, size = word + _END, len(word)
+    ends = set()
+    for start in range(size - 1):
         end = start + 2
-        while end - start < longest and end < len(ended) and ended[start:end] in frequent:
+        while end - start < LONGEST_GRAM and end <= size and ended[start:end] in frequent:
             end += 1
-        gram = ended[start:end]
-        grams.append((frequent.get(gram, 0), gram, start, end))
-        reach[start] += 1
-        reach[end] -= 1
-    bound = max(accumulate(reach))
-    grams.sort()
-    last = grams[min(bound, len(grams) - 1)][:2]
-    parts = set()
-    for *gram, start, end in grams:
-        if tuple(gram) > last:
-            break
-        parts.add(">" + word[start:])
-        if end <= len(word):
-            parts.add("<" + word[:end])
+        ends.add(end)
+    parts, before = set(), 0
+    for place in range(size + 1):
+        if place in ends:
+            before = place
+        # The edit comes in front of the letter at this place, or changes that letter.
+        for after in (place, place + 1)[:size - place + 1]:
+            parts.add(f"{before}{word[max(0, before - _CONTEXT):before]} {word[after:after + _CONTEXT]}{size - after}")
     return parts
 
 
-def near_words(words: DataFrame, min_letters: int = MIN_LETTERS) -> DataFrame:
+def near_words(words: DataFrame) -> DataFrame:
     """Each word (``word``, ``n``) that has near words, with their number ``n_near`` and the most frequent, ``near`` and ``near_n``.
 
-    Among equally frequent ones, the first in code-point order is taken.  No word may be shorter than ``min_letters``.
+    Among equally frequent ones, the first in code-point order is taken.
     """
-    longest = min_letters - 1
-    frequent = frequent_grams(words, longest)
+    frequent = frequent_grams(words)
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared_parts(word, frequent, longest) for word in batch.column(0).to_pylist()]
+            found = [unaffected_parts(word, frequent) for word in batch.column(0).to_pylist()]
             places = pa.array([i for i, some in enumerate(found) for _ in some], pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array([p for some in found for p in some], pa.string()), *(c.take(places) for c in batch.columns)],
                                              names=["part", "word", "n"])
 
-    keyed = words.select("word", "n").mapInArrow(parts, "part string, word string, n long")
+    keyed = (words.select("word", "n").mapInArrow(parts, "part string, word string, n long")
+             .select(F.xxhash64("part").alias("part"), "word", "n"))
     other = keyed.select("part", F.col("word").alias("near"), F.col("n").alias("near_n"))
     pairs = keyed.join(other, "part").where(
         (F.abs(F.char_length("word") - F.char_length("near")) <= 1) & (F.levenshtein("word", "near", 1) == 1))
@@ -146,7 +144,7 @@ def spelling_variants(docs: DataFrame, text: str = "text", min_letters: int = MI
         raise ValueError("a form must be more frequent than the word")
     words = cut_lineage(word_counts(docs, text, min_letters).where(F.col("n") >= min_count))
     usual = F.col("near_n") >= ratio * F.col("n")
-    found = cut_lineage(words.join(near_words(words, min_letters), "word", "left").select(
+    found = cut_lineage(words.join(near_words(words), "word", "left").select(
         "word", F.when(usual, F.col("near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(usual, F.col("near_n")).alias("form_n")))
     roots = _roots(found.where("form is not null"))
