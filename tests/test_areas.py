@@ -19,3 +19,14 @@ def test_area_store_in_any_order_and_rerun(spark, tmp_dir):
     for part in late_first:
         areas.update_area_store(spark, tmp_dir, part)
     assert {tuple(r) for r in areas.read_area_store(spark, tmp_dir).collect()} == expected
+
+
+def test_the_greater_message_id_wins_at_equal_times_in_any_split(spark, tmp_dir):
+    # made-up messages of one time; the one with the greater id has the value that sorts first as text
+    rows = [(5, 100, region(a=(10, 10))), (3, 100, region(a=(90, 90)))]
+    schema = "msg_id BIGINT, tstamp BIGINT, kind STRING, payload STRING"
+    one, other = (spark.createDataFrame([(i, t, "region", p)], schema) for i, t, p in rows)
+    for name, runs in (("both", [one.union(other)]), ("up", [other, one]), ("down", [one, other, one])):
+        for msgs in runs:
+            areas.update_area_store(spark, f"{tmp_dir}/{name}", msgs)
+        assert [tuple(r) for r in areas.read_area_store(spark, f"{tmp_dir}/{name}").collect()] == [("a", 10, 10, 2)]

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.operators.cells import puts_from_wide
 from tickwright.plans import cell_store, messages
 from tickwright.session import apply_job_settings, scratch_path
 from tickwright.sources.tables import COUNTERS_SCHEMA, read_table
@@ -25,11 +24,14 @@ def update_area_store(spark: SparkSession, root: str, msgs: DataFrame) -> None:
     regions = messages.distinct_messages(msgs.where(F.col("kind") == "region"), ["kind", "payload", "tstamp"])
     entries = messages.region_entries(messages.with_doc(regions)).join(regions.select("msg_id", "tstamp"), "msg_id")
 
-    dated = entries.where(F.col("tstamp").isNotNull())
-    for column, qualifier in (("flow", "cur"), ("cum_flow", "cum")):
-        newest = F.max(F.struct("tstamp", "msg_id", F.col(column).alias(qualifier))).alias("_newest")
-        latest = dated.where(F.col(column).isNotNull()).groupBy("area").agg(newest).select("area", "_newest.*")
-        cell_store.apply_puts(spark, f"{root}/cells", puts_from_wide(latest, "area", FAMILY, "tstamp", [qualifier]))
+    values = F.explode(F.array(*(F.struct(F.lit(q).alias("qualifier"), F.col(c).cast("string").alias("text"))
+                                 for c, q in (("flow", "cur"), ("cum_flow", "cum")))))
+    dated = (entries.where(F.col("tstamp").isNotNull()).select("area", "tstamp", "msg_id", values.alias("_v"))
+             .where(F.col("_v.text").isNotNull()))
+    # The message id goes with the value, so that it also decides against values of other runs.
+    cell_store.apply_puts(spark, f"{root}/cells", dated.select(
+        F.col("area").cast("binary").alias("row_key"), F.lit(FAMILY).alias("family"), "_v.qualifier", F.col("tstamp").alias("version"),
+        F.col("msg_id").alias("tie"), F.col("_v.text").cast("binary").alias("value")))
 
     counted = entries.select(F.col("msg_id").alias("delta_id"), F.col("area").cast("binary").alias("row_key"),
                              F.lit(FAMILY).alias("family"), F.lit(COUNTER).alias("qualifier"), F.lit(1).cast("bigint").alias("delta"))
