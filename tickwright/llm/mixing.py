@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.llm.positions import bucket_count, with_total_before
-from tickwright.llm.text import n_words, text_key
+from tickwright.llm.text import cut_lineage, free_name, n_words, text_key
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
@@ -60,14 +60,15 @@ def with_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     The size is the number of words; null and empty texts have size 0.  A null source is a source like any other.
     The same rows give the same copies, however they are partitioned; equal rows are interchangeable.
     """
-    rows = docs.count()
-    salts = max(1, bucket_count(rows) // 16)
     key = F.xxhash64(F.col(doc_id), F.lit(seed))
+    # The words are counted once; all else works on these short rows.
+    counted = cut_lineage(docs.select(F.struct(*(keep or docs.columns)).alias("doc"), n_words(F.col(text)).alias("size"),
+                                      F.col(source).alias("source"), key.alias("place"), F.xxhash64(text).alias("tie")))
+    salts = max(1, bucket_count(counted.count()) // 16)
     size_class = F.floor(F.log2(F.col("size") + 1) * CLASSES_PER_DOUBLING)
-    sized = (docs.select(F.struct(*(keep or docs.columns)).alias("doc"), n_words(F.col(text)).alias("size"),
-                         text_key(F.col(source)).alias("key"), key.alias("place"), F.xxhash64(text).alias("tie"))
+    sized = (counted.withColumn("key", text_key(F.col("source"))).drop("source")
              .withColumn("bucket", size_class * salts + F.pmod("place", F.lit(salts))))
-    sizes = (docs.groupBy(F.col(source).alias("source")).agg(F.sum(n_words(F.col(text))).alias("source_size")))
+    sizes = counted.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, share, max_copies).withColumn("key", text_key(F.col("source"))).drop("source")
     unit = 1 << UNIT_BITS
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -81,6 +82,13 @@ def with_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
 
 
 def mix(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with every row repeated or left out as ``with_copies`` says; the columns stay as they are."""
-    repeated = with_copies(docs, **options).select(F.explode(F.array_repeat("doc", F.col("copies").cast("int"))).alias("doc"))
-    return repeated.select("doc.*")
+    """``docs`` with every row repeated or left out as ``with_copies`` says; the columns stay as they are.
+
+    The copies are worked out on row numbers and sizes, so the texts are shuffled only once, when they meet their copies.
+    """
+    row, copies = free_name(docs, "_row"), free_name(docs, "_copies")
+    numbered = cut_lineage(docs.withColumn(row, F.monotonically_increasing_id()))
+    taken = (with_copies(numbered, keep=[row], **options).where("copies > 0")
+             .select(F.col(f"doc.{row}").alias(row), F.col("copies").cast("int").alias(copies)))
+    # The number of one copy takes the place of the number of copies.
+    return numbered.join(taken, row).withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns)
