@@ -13,19 +13,31 @@ from tickwright.llm import decontamination, mixing, near_duplicates, quality, sh
 from tickwright.llm.text import documents
 from tickwright.session import scratch_path
 
+# Texts can be long, so few of them are handed to Python at once.
+BATCH_ROWS = 1000
+BATCH_BYTES = 4 << 20
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop texts that are too short, repeat themselves or don't read like their language."""
+    _bound_batches(spark)
     return quality.keep_good(docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep one document of each set of near duplicates."""
+    _bound_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that hold an item of the ``benchmark`` table, whole or edited."""
+    _bound_batches(spark)
     return decontamination.drop_contaminated(docs, documents(spark, base, "benchmark"))
 
 
