@@ -104,7 +104,9 @@ def _text_files(spark: SparkSession, root: str, name_glob: str) -> DataFrame:
 
 def _relative(path: Column, root: str) -> Column:
     root_marker = "/" + root.split("://")[-1].strip("/") + "/"
-    return F.element_at(F.split(path, F.lit(root_marker), 2), -1)
+    # Paths come with escaped characters, but a plus sign is one.
+    path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.element_at(F.split(path, F.lit(f"\\Q{root_marker}\\E"), 2), -1)
 
 
 def count_file_lines(spark: SparkSession, root: str, name_glob: str = "*.csv") -> DataFrame:
