@@ -31,7 +31,8 @@ RATIO = 10
 FREQUENT_GRAMS = 50_000
 LONGEST_GRAM = 4
 _END = "$"
-_CONTEXT = 16
+# Words of more letters are joined on their halves, as so many places of an edit would give too many parts.
+_SHORT = 64
 _WORDS_AT_ONCE = 1 << 18
 
 
@@ -75,27 +76,33 @@ def frequent_grams(words: DataFrame) -> set[str]:
 
 
 def unaffected_parts(word: str, frequent: set[str]) -> set[str]:
-    """For each place of an edit, what it leaves alone of a word; a near word has at least one of these, too.
-
-    Of long words, only the letters closest to the place are given, with the number of all.
-    """
-    ended, size = word + _END, len(word)
-    ends = set()
+    """For each place of an edit, what it leaves alone of a word; a near word has at least one of these, too."""
+    size = len(word)
+    parts = _halves(word) if size >= _SHORT else set()
+    if size > _SHORT:
+        return parts
+    ended, ends = word + _END, set()
     for start in range(size - 1):
         end = start + 2
         while end - start < LONGEST_GRAM and end <= size and ended[start:end] in frequent:
             end += 1
         ends.add(end)
-    parts, before = set(), 0
+    before = 0
     for place in range(size + 1):
         if place in ends:
             before = place
         # The edit comes in front of the letter at this place, or changes that letter.
-        for after in (place, place + 1)[:size - place + 1]:
-            parts.add(f"{before}{word[max(0, before - _CONTEXT):before]} {word[after:after + _CONTEXT]}{size - after}")
+        parts.update(f"{word[:before]} {word[after:]}" for after in (place, place + 1)[:size - place + 1])
     return parts
 
 
+def _halves(word: str) -> set[str]:
+    """A beginning and an ending that don't overlap, so that an edit leaves one alone; of equal length in all near words."""
+    # Near words are up to one letter longer, so each word also takes the lengths that the next longer ones have.
+    lengths = {1 << ((len(word) + more - 1) // 2).bit_length() - 1 for more in (0, 1)}
+    return {part for n in lengths for part in (f"<{word[:n]}", f">{word[-n:]}")}
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """Each word (``word``, ``n``) that has near words, with their number ``n_near`` and the most frequent, ``near`` and ``near_n``.
 
