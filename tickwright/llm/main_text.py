@@ -27,7 +27,7 @@ OUTSIDE_COST = 9.0
 # A block is prose if it has so many words outside of links, and at least as many as in links.
 MIN_PROSE_WORDS = 6
 # Elements whose content is no text of the page, up to the end tag even if it looks like markup.
-RAW = frozenset("script style textarea title noscript template iframe svg math object".split())
+RAW = frozenset("script style textarea title noscript template iframe svg object annotation annotation-xml".split())
 # Elements, roles and words of classes or ids for parts that don't belong to an article.
 SKIPPED = frozenset("head nav footer aside form button select dialog menu".split()) | RAW
 SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
@@ -41,6 +41,15 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split())
+# Parts of a formula, which cost nothing: they stand within a sentence.
+FORMULA = frozenset(
+    "math mfrac mi mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder "
+    "munderover semantics".split())
+INLINE |= FORMULA
+# Elements of an article's text; their ids name what they are about.
+TEXT_ELEMENTS = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd td th".split())
+# An element nested deeper takes the place of the one around it, so that broken pages take no more time than others.
+MAX_DEPTH = 256
 # An open element of the first kind ends where one of the others starts.
 ENDED_BY = {
     "p": frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr "
@@ -50,8 +59,14 @@ ENDED_BY = {
 }
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""", re.DOTALL)
-_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_UNDISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+# Letters of scripts that put no blanks between words, about two to a word.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+
+def _n_words(text: str) -> int:
+    return len(text.split()) + (0 if text.isascii() else len(_UNSPACED.findall(text)) // 2)
 
 
 def _skipped(tag: str, attributes: str, in_article: bool) -> bool:
@@ -59,14 +74,17 @@ def _skipped(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes or tag in ("html", "body"):
         return False
-    for kind, *values in _NAMES.findall(attributes):
-        names = "".join(values).lower()
-        if kind.lower() == "role":
-            if names.strip() in SKIPPED_ROLES:
-                return True
-        elif any(SKIPPED_NAMES.intersection((name, *re.split(r"[-_]+", name)[:1], *re.split(r"[-_]+", name)[-1:])) for name in names.split()):
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values).lower()
+        if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and _UNDISPLAYED.search(value)):
             return True
-    return bool(_HIDDEN.search(attributes))
+        if name == "role" and value.strip() in SKIPPED_ROLES:
+            return True
+        if name == "class" or (name == "id" and tag not in TEXT_ELEMENTS):
+            words = [re.split("[-_]+", word) for word in value.split()]
+            if any(SKIPPED_NAMES.intersection(("-".join(w), w[0], w[-1])) for w in words):
+                return True
+    return False
 
 
 Part = tuple[str, str, tuple[int, ...], tuple[int, ...], bool]
@@ -79,48 +97,51 @@ def parts(html: str) -> Iterator[Part]:
     each that is marked as one.  Skipped parts are left out; tags and text after a page
     breaks off count as far as they go.
     """
-    open_tags: list[tuple[str, int]] = []
+    # Each open element with what holds for the text in it: path, articles, in_link.
+    open_tags: list[tuple] = [("", (), (), False)]
     skip_depth, number, at, n = 0, 0, 0, len(html)
 
-    def path() -> tuple[int, ...]:
-        return tuple(k for tag, k in open_tags if tag not in INLINE and tag not in ENDED_BY)
-
-    def articles() -> tuple[int, ...]:
-        holders = [tag for tag, _ in open_tags if tag not in INLINE and tag not in ENDED_BY]
-        return tuple(k for k, tag in enumerate(holders, 1) if tag in ARTICLE)
-
     while at < n:
         m = _MARKUP.search(html, at)
         text = html[at:m.start() if m else n]
         if text and not skip_depth:
-            yield "", text, path(), articles(), any(t == "a" for t, _ in open_tags)
+            yield "", text, *open_tags[-1][1:]
         if not m:
             return
         at, tag = max(m.end(), at + 1), (m[2] or "").lower()
         if not tag:
             continue
         if m[1]:
-            places = [k for k, (name, _) in enumerate(open_tags) if name == tag]
+            places = [k for k, (name, *_) in enumerate(open_tags) if name == tag]
             if not places:
                 continue
             if not skip_depth:
-                yield tag, "", path(), articles(), False
+                yield tag, "", *open_tags[-1][1:3], False
             del open_tags[places[-1]:]
             skip_depth = skip_depth if len(open_tags) >= skip_depth else 0
             continue
-        while not skip_depth and open_tags and tag in ENDED_BY.get(open_tags[-1][0], ()):
+        while not skip_depth and tag in ENDED_BY.get(open_tags[-1][0], ()):
             open_tags.pop()
         number += 1
-        skipped = not skip_depth and _skipped(tag, m[3], bool(articles()))
+        _, path, articles, in_link = open_tags[-1]
+        skipped = not skip_depth and _skipped(tag, m[3], bool(articles))
         if not skip_depth and not skipped:
-            yield tag, "", path(), articles(), False
-        if tag in VOID or (m[3].endswith("/") and tag in ("svg", "math")):
+            yield tag, "", path, articles, False
+        if tag in VOID or (m[3].endswith("/") and (tag == "svg" or tag in FORMULA)):
             continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else n
             continue
-        open_tags.append((tag, number))
+        if len(open_tags) > MAX_DEPTH:
+            if skip_depth:
+                continue
+            _, path, articles, in_link = open_tags[-2]
+            open_tags.pop()
+        if tag not in INLINE and tag not in ENDED_BY:
+            path = (*path, number)
+            articles = (*articles, len(path)) if tag in ARTICLE else articles
+        open_tags.append((tag, path, articles, in_link or tag == "a"))
         if skipped:
             skip_depth = len(open_tags)
 
@@ -143,8 +164,8 @@ def _widened(inside: tuple[int, ...], found: list[Part]) -> tuple[int, ...]:
             n_words = n_linked = 0
         elif text.strip():
             level = _shared(inside, path)
-            n_words += len(text.split())
-            n_linked += len(text.split()) if in_link else 0
+            n_words += _n_words(text)
+            n_linked += _n_words(text) if in_link else 0
     depth = len(inside)
     while depth and 2 * prose[depth - 1] >= every[depth - 1]:
         depth -= 1
@@ -157,7 +178,8 @@ def main_text(html: str | None, costs: dict[str, float]) -> str:
     best = total = 0.0
     start = first = last = 0
     for k, (tag, text, *_) in enumerate(found):
-        total += WORD_SCORE * len(text.split()) if text else -costs.get(tag, 1 + OUTSIDE_COST)
+        if tag not in FORMULA:
+            total += WORD_SCORE * _n_words(text) if text else -costs.get(tag, 1 + OUTSIDE_COST)
         if total <= 0:
             total, start = 0.0, k + 1
         elif total > best:
