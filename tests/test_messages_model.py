@@ -158,3 +158,31 @@ def test_timestamps_and_numbers(spark, sf001, table):
             expected[r["msg_id"]] = (f, int(f / n), 1 if f >= 0 else -1, None)
     got = {r.msg_id: (r.flow, r.per_tag, r.sign, r.error) for r in msg.recover_numeric(spark, sf001).collect()}
     assert got == expected
+
+
+def test_staged_messages_lie_in_the_part_that_reads_them(spark, odd, tmp_dir):
+    messages = spark.read.parquet(f"{odd}/messages.parquet")
+    status = msg.ingest_messages(messages, f"{tmp_dir}/out")
+    staged = spark.read.schema(msg.STAGED_SCHEMA).parquet(f"{tmp_dir}/out/staged")
+    assert staged.count() == status.count() == messages.select("msg_id", "kind", "payload").distinct().count()
+    assert staged.where("(part = 'rejected') != (status != 'ok')").count() == 0
+    assert staged.where("part NOT IN ('rejected', 'untyped') AND part != kind").count() == 0
+    assert staged.where("(doc IS NULL) != (part = 'rejected')").count() == 0
+    rejects = spark.read.parquet(f"{tmp_dir}/out/rejects")
+    assert rejects.count() == status.where("status != 'ok'").count()
+    vehicles = spark.read.parquet(f"{tmp_dir}/out/vehicles")
+    assert vehicles.count() == status.where("kind = 'vehicle' AND status = 'ok'").count()
+
+
+def test_ingest_of_no_messages_writes_empty_tables(spark, odd, tmp_dir):
+    none = spark.read.parquet(f"{odd}/messages.parquet").limit(0)
+    assert msg.ingest_messages(none, f"{tmp_dir}/out").count() == 0
+    assert spark.read.parquet(f"{tmp_dir}/out/vehicles").count() == 0
+
+
+def test_vehicle_rejects_are_the_vehicles_without_a_record(spark, odd):
+    rejected = {r.msg_id for r in msg.vehicle_rejects(spark, odd).collect()}
+    kept = {r.msg_id for r in msg.json_ingest(spark, odd).collect()}
+    vehicles = {r.msg_id for r in spark.read.parquet(f"{odd}/messages.parquet").where("kind = 'vehicle'").collect()}
+    assert rejected and not rejected & kept
+    assert rejected | kept == vehicles

@@ -161,3 +161,18 @@ def test_price_change_and_series_arrays(spark, hand_ticks):
     arrays = {r.code: r for r in series.series_arrays(prints).where(F.col("date") == DAY).collect()}
     assert arrays["000011"].n_ticks == 4
     assert [t.seq for t in arrays["000011"].ticks] == sorted(t.seq for t in arrays["000011"].ticks)
+
+
+@pytest.mark.parametrize("hot", [[], ["2024-03-04\u0001000003", "2024-03-04\u0001000011"]])
+def test_copies_are_dropped_inside_the_series(spark, hot):
+    """Prints that arrive again, next to others of the same time, leave every series column as it was."""
+    prints = spark.createDataFrame(case_rows(), SCHEMA).select("date", "code", "time", "seq", "price")
+    expected = series.annotate(prints, hot=[])
+    again = prints.union(prints).union(prints.where("seq % 2 = 0"))
+    got = series.annotate(again, hot=hot, copies=True)
+    assert sorted(map(str, got.select(expected.columns).collect())) == sorted(map(str, expected.collect()))
+
+
+def test_lock_records_shuffle_ordinary_prints_once(spark, sf0001):
+    plan = tick_plans.lock_records(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

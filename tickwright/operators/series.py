@@ -76,7 +76,7 @@ def find_hot_series(df: DataFrame, spec: SeriesSpec = TICK_SERIES, threshold: in
 
 
 def annotate(prints: DataFrame, spec: SeriesSpec = TICK_SERIES, tolerance: float = DEFAULT_TOLERANCE,
-             hot: list[str] | None = None) -> DataFrame:
+             hot: list[str] | None = None, copies: bool = False) -> DataFrame:
     """Add series columns to every print.
 
     Added columns: ``pos`` (zero-based position in the series), ``close_price`` (price of the
@@ -87,16 +87,35 @@ def annotate(prints: DataFrame, spec: SeriesSpec = TICK_SERIES, tolerance: float
 
     ``hot`` lists the series to split over many tasks (see :func:`find_hot_series`); by default it is
     computed from ``prints``.  Ordinary series take a per-series window, hot series the bucket plan.
+
+    With ``copies``, ``prints`` may hold identical rows, of which one counts.  Ordinary series drop them
+    where they are neighbours, in the sorted series, which saves a shuffle; hot series drop them before their shuffle.
     """
     if hot is None:
         hot = find_hot_series(prints, spec)
+
+    def by_series(rows: DataFrame) -> DataFrame:
+        return _annotate_by_series(_without_neighbour_copies(rows, spec) if copies else rows, spec, tolerance)
+
+    def by_bucket(rows: DataFrame) -> DataFrame:
+        return _annotate_by_bucket(rows.distinct() if copies else rows, spec, tolerance)
+
     if not hot:
-        return _annotate_by_series(prints, spec, tolerance)
+        return by_series(prints)
     if len(hot) > MAX_ROUTED_SERIES:
-        return _annotate_by_bucket(prints, spec, tolerance)
+        return by_bucket(prints)
     is_hot = _series_tag(spec.keys).isin(hot)
-    return (_annotate_by_series(prints.where(~is_hot), spec, tolerance)
-            .unionByName(_annotate_by_bucket(prints.where(is_hot), spec, tolerance)))
+    return by_series(prints.where(~is_hot)).unionByName(by_bucket(prints.where(is_hot)))
+
+
+def _without_neighbour_copies(prints: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """One of each set of identical rows.  The later windows of the series reuse this one's shuffle and sort."""
+    others = [c for c in prints.columns if c not in (*spec.keys, *spec.order)]
+    w = Window.partitionBy(*spec.keys).orderBy(*spec.order, *others)
+    copy = F.row_number().over(w) > 1
+    for c in (*spec.order, *others):
+        copy = copy & F.lag(c).over(w).eqNullSafe(F.col(c))
+    return prints.withColumn("_copy", copy).where(~F.col("_copy")).drop("_copy")
 
 
 def _marks(df: DataFrame, spec: SeriesSpec, tolerance: float, upto: Window) -> DataFrame:
@@ -213,9 +232,9 @@ def lock_time(longest: DataFrame, spec: SeriesSpec = TICK_SERIES, open_time: str
 
 def lock_records(prints: DataFrame, spec: SeriesSpec = TICK_SERIES, tolerance: float = DEFAULT_TOLERANCE,
                  open_time: str = OPEN_TIME, cap_minutes: float = CAP_MINUTES,
-                 hot: list[str] | None = None) -> DataFrame:
-    """Lock records ``(keys..., lock_time, lock_minutes)``, one per series of ``prints``."""
-    runs = close_runs(annotate(prints, spec, tolerance, hot), spec)
+                 hot: list[str] | None = None, copies: bool = False) -> DataFrame:
+    """Lock records ``(keys..., lock_time, lock_minutes)``, one per series of ``prints``; see :func:`annotate`."""
+    runs = close_runs(annotate(prints, spec, tolerance, hot, copies), spec)
     return lock_time(longest_close_run(runs, spec), spec, open_time, cap_minutes)
 
 

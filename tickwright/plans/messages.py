@@ -143,21 +143,40 @@ TYPED_TABLES = {
 }
 
 
+# Folders of the staged messages besides those named after a kind.
+REJECTED, UNTYPED = "rejected", "untyped"
+STAGED_SCHEMA = "msg_id BIGINT, kind STRING, status STRING, payload STRING, doc VARIANT, part STRING"
+
+
+def stage_messages(messages: DataFrame, path: str) -> DataFrame:
+    """Parse each distinct message once and store it in the part of the table that reads it.
+
+    ``part`` is the kind of an ``ok`` message that has typed tables, ``untyped`` for other ``ok`` messages and ``rejected``
+    for the rest.  Only rejected messages keep their ``payload`` text; the others have ``doc``.
+    """
+    parsed = message_status(with_doc(distinct_messages(messages, ["kind", "payload"])))
+    ok = F.col("status") == "ok"
+    part = F.when(~ok, REJECTED).when(F.col("kind").isin(list(TYPED_TABLES)), F.col("kind")).otherwise(UNTYPED)
+    (parsed.select("msg_id", "kind", "status", F.when(~ok, F.col("payload")).alias("payload"), F.when(ok, F.col("doc")).alias("doc"),
+                   part.alias("part"))
+     .write.mode("errorifexists").partitionBy("part").parquet(path))
+    return messages.sparkSession.read.schema(STAGED_SCHEMA).parquet(path)
+
+
 def ingest_messages(messages: DataFrame, out_root: str) -> DataFrame:
     """Parse messages once, write ``ok`` ones to one typed table per kind and the rest to ``rejects``.
 
-    The parsed messages are checkpointed so each table reads them without parsing again.  Returns
+    The parsed messages are staged by kind and status, so each table reads its own part only.  Returns
     ``msg_id, kind, status`` for every message.
     """
-    parsed = message_status(with_doc(distinct_messages(messages, ["kind", "payload"]))).checkpoint(eager=True)
-    ok = parsed.where(F.col("status") == "ok")
+    staged = stage_messages(messages, f"{out_root}/staged")
     for kind, tables in TYPED_TABLES.items():
-        of_kind = ok.where(F.col("kind") == kind)
+        of_kind = staged.where(F.col("part") == kind)
         for name, build in tables:
             build(of_kind).write.mode("errorifexists").parquet(f"{out_root}/{name}")
-    (parsed.where(F.col("status") != "ok").select("msg_id", "kind", "payload", "status")
+    (staged.where(F.col("part") == REJECTED).select("msg_id", "kind", "payload", "status")
      .write.mode("errorifexists").parquet(f"{out_root}/rejects"))
-    return parsed.select("msg_id", "kind", "status")
+    return staged.select("msg_id", "kind", "status")
 
 
 # ---------------------------------------------------------------- registered jobs

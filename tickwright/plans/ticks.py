@@ -52,14 +52,19 @@ def hot_series(spark: SparkSession, base: str) -> list[str]:
     return series_ops.find_hot_series(read_table(spark, base, "ticks"))
 
 
+def stored_prints(spark: SparkSession, base: str) -> DataFrame:
+    """The series columns of all stored rows with a finite price, copies included."""
+    return read_table(spark, base, "ticks").where(finite_price()).select(*SERIES_COLUMNS)
+
+
 def annotated(spark: SparkSession, base: str) -> DataFrame:
     """Distinct valid prints with their series columns (position, close, runs)."""
-    return series_ops.annotate(prints(spark, base, SERIES_COLUMNS), hot=hot_series(spark, base))
+    return series_ops.annotate(stored_prints(spark, base), hot=hot_series(spark, base), copies=True)
 
 
 def lock_records(spark: SparkSession, base: str) -> DataFrame:
     """Per series: when its price settled on the close, and the minutes from the open (capped)."""
-    return series_ops.lock_records(prints(spark, base, SERIES_COLUMNS), hot=hot_series(spark, base))
+    return series_ops.lock_records(stored_prints(spark, base), hot=hot_series(spark, base), copies=True)
 
 
 def daily_early_locks(spark: SparkSession, base: str) -> DataFrame:

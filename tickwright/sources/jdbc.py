@@ -2,8 +2,8 @@
 
 The database evaluates the SQL (filters included); Spark splits the result on an integral key into
 ``num_partitions`` ranges and fetches each range over its own connection, ``fetch_size`` rows per
-round trip.  Spark's ranges put rows below the lower bound (and nulls) in the first range and rows
-above the upper bound in the last, so no row is lost or repeated whatever the gaps in the key.
+round trip.  The database also says where the ranges begin, so that each has as many rows as the others
+however unevenly the keys lie.  The first range takes null keys too and the outer ranges are open, so no row is lost or repeated.
 Credentials come from the caller in ``properties`` and are passed to the driver only.
 """
 
@@ -31,12 +31,22 @@ class CatalogSource:
     """Tables already registered in the Spark session, queried with Spark SQL (for tables Spark holds)."""
 
 
-def _key_bounds(spark: SparkSession, source: JdbcSource, sql: str, key: str) -> tuple[int, int] | None:
-    bounds_sql = f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM ({sql}) b) bounds"
-    row = spark.read.jdbc(source.url, bounds_sql, properties=dict(source.properties)).collect()[0]
-    if row[0] is None:
-        return None
-    return int(row[0]), int(row[1])
+def range_starts_sql(sql: str, key: str, num_partitions: int) -> str:
+    """Query for the least key of each of ``num_partitions`` equal shares of the rows of ``sql``, in order of the key."""
+    shares = f"SELECT {key} AS k, NTILE({num_partitions}) OVER (ORDER BY {key}) AS share_no FROM ({sql}) b WHERE {key} IS NOT NULL"
+    return f"SELECT MIN(k) AS range_start FROM ({shares}) s GROUP BY share_no"
+
+
+def range_predicates(starts: list[int], key: str) -> list[str]:
+    """Conditions that put every row into exactly one range, given the keys at which ranges start.
+
+    A key that fills several shares starts one range only.  Without starts, one condition takes all rows.
+    """
+    inner = sorted(set(starts))[1:]
+    if not inner:
+        return ["1 = 1"]
+    between = [f"{key} >= {low} AND {key} < {high}" for low, high in zip(inner, inner[1:])]
+    return [f"{key} < {inner[0]} OR {key} IS NULL", *between, f"{key} >= {inner[-1]}"]
 
 
 def read_query(spark: SparkSession, source: JdbcSource | CatalogSource, sql: str, key: str,
@@ -45,13 +55,10 @@ def read_query(spark: SparkSession, source: JdbcSource | CatalogSource, sql: str
     if isinstance(source, CatalogSource):
         return spark.sql(sql).repartitionByRange(num_partitions, key)
     props = {**source.properties, "fetchsize": str(fetch_size)}
-    bounds = _key_bounds(spark, source, sql, key)
-    table = f"({sql}) q"
-    if bounds is None:
-        return spark.read.jdbc(source.url, table, properties=props)
-    lo, hi = bounds
-    return spark.read.jdbc(source.url, table, column=key, lowerBound=lo, upperBound=hi + 1,
-                           numPartitions=max(1, min(num_partitions, hi - lo + 1)), properties=props)
+    starts = spark.read.jdbc(source.url, f"({range_starts_sql(sql, key, num_partitions)}) r", properties=props)
+    # one row for each range
+    predicates = range_predicates([int(row[0]) for row in starts.collect()], key)
+    return spark.read.jdbc(source.url, f"({sql}) q", predicates=predicates, properties=props)
 
 
 def query_lowercase(spark: SparkSession, source: JdbcSource | CatalogSource, sql: str, key: str,
