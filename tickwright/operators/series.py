@@ -170,9 +170,11 @@ def _annotate_by_bucket(prints: DataFrame, spec: SeriesSpec, tolerance: float) -
             .drop("_blk", "_offset", "_prev_bucket_last", "_break", "_last_break", "_prior_break"))
 
 
-def close_runs(annotated: DataFrame, spec: SeriesSpec = TICK_SERIES) -> DataFrame:
+def close_runs(annotated: DataFrame, spec: SeriesSpec = TICK_SERIES, count: Column | None = None) -> DataFrame:
     """One row per run of consecutive at-close prints: start_pos, end_pos, n_ticks, start_time.
 
+    Where a row stands for several prints, ``count`` is the aggregate that gives their number.
+
     A hash aggregate with map-side partial results, so one long run costs no single task more than
     its own share of the prints.
     """
@@ -181,7 +183,7 @@ def close_runs(annotated: DataFrame, spec: SeriesSpec = TICK_SERIES) -> DataFram
     return (annotated.where("at_close")
             .groupBy(*spec.keys, "_island")
             .agg(F.min("pos").alias("start_pos"), F.max("pos").alias("end_pos"),
-                 F.count(F.lit(1)).alias("n_ticks"), F.min(clock_seconds(F.col(spec.time))).alias("_start_secs"))
+                 (F.count(F.lit(1)) if count is None else count).alias("n_ticks"), F.min(clock_seconds(F.col(spec.time))).alias("_start_secs"))
             .withColumn("start_time", clock_text(F.col("_start_secs")))
             .drop("_island", "_start_secs"))
 
