@@ -213,7 +213,7 @@ def with_verdict(docs: DataFrame, columns: list[str], text: str = "text", lang:
 
     ``measure`` is the struct of ``measured``; ``lower`` and ``upper`` bound the log perplexity of a text of that language
     and length.  Texts that fail the simple rules are not kept and don't shape the bands.  Null and empty texts have no
-    words, so they fail.  Documents without a language have a band of their own.
+    words, so they fail, and no bounds.  Documents without a language have a band of their own.
     """
     model = fit_model(docs, text)
     rows = docs.select(F.struct(*columns).alias("doc"), text_key(F.col(lang)).alias("lang_key"), measured(docs, model, text).alias("measure"))
@@ -224,7 +224,7 @@ def with_verdict(docs: DataFrame, columns: list[str], text: str = "text", lang:
         slim = rows.select("lang_key", "measure.*")
     passed = slim.where(~base_failed(F.col("n_words"), F.col("n_repeat_words")))
     bands = perplexity_bands(_different(passed))
-    margin = F.col("chance") * BAND_DEVIATIONS / F.sqrt("measure.n_chars") + BAND_SLACK
+    margin = F.try_divide(F.col("chance") * BAND_DEVIATIONS, F.sqrt("measure.n_chars")) + BAND_SLACK
     failed = base_failed(F.col("measure.n_words"), F.col("measure.n_repeat_words"))
     return (rows.join(bands, "lang_key", "left")
             .select("doc", "measure", failed.alias("base_failed"), (F.col("middle") - margin).alias("lower"),
