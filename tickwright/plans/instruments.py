@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.operators import instruments as inst_ops
-from tickwright.operators.prints import dedup_prints
+from tickwright.operators.prints import dedup_prints, tasks_for
 from tickwright.sources.tables import read_table
 
 
 def _prints(spark: SparkSession, base: str) -> DataFrame:
     """Every distinct print (whatever its price) as ``seq, code``."""
-    return dedup_prints(read_table(spark, base, "ticks"), ["code"])
+    ticks = read_table(spark, base, "ticks")
+    return dedup_prints(ticks, ["code"], n_tasks=tasks_for(ticks))
 
 
 def instrument_list_scan(spark: SparkSession, base: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickwright.operators import flow as flow_ops
 from tickwright.operators import series as series_ops
-from tickwright.operators.prints import dedup_prints, finite_price, valid_prints
+from tickwright.operators.prints import dedup_prints, finite_price, tasks_for, valid_prints
 from tickwright.operators.ranking import with_row_number
 from tickwright.sources.tables import read_table
 
@@ -47,6 +47,12 @@ def prints(spark: SparkSession, base: str, columns: list[str] | None = None) ->
     return valid_prints(read_table(spark, base, "ticks"), columns)
 
 
+def stored_once(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+    """Distinct prints whatever their price, limited to ``columns`` when given."""
+    ticks = read_table(spark, base, "ticks")
+    return dedup_prints(ticks, columns, n_tasks=tasks_for(ticks))
+
+
 def hot_series(spark: SparkSession, base: str) -> list[str]:
     """Series with enough stored rows to be split over many tasks (counted on the raw table)."""
     return series_ops.find_hot_series(read_table(spark, base, "ticks"))
@@ -207,7 +213,7 @@ def lock_time_by_interval(spark: SparkSession, base: str, minutes: int = LOCK_IN
 
 def hot_series_report(spark: SparkSession, base: str, percent: int = HOT_PERCENT) -> DataFrame:
     """Instrument-days with more than ``percent`` of their date's prints, whatever the prints' prices."""
-    series = dedup_prints(read_table(spark, base, "ticks"), ["date", "code"]).groupBy("date", "code").agg(F.count(F.lit(1)).alias("n_prints"))
+    series = stored_once(spark, base, ["date", "code"]).groupBy("date", "code").agg(F.count(F.lit(1)).alias("n_prints"))
     # one row per instrument and date is left here
     day = series.withColumn("day_prints", F.sum("n_prints").over(Window.partitionBy("date")))
     return (day.where(100 * F.col("n_prints") > percent * F.col("day_prints"))
@@ -216,12 +222,12 @@ def hot_series_report(spark: SparkSession, base: str, percent: int = HOT_PERCENT
 
 def tick_dedup(spark: SparkSession, base: str) -> DataFrame:
     """The tick feed with replayed copies removed: one row per arrival id, nothing else changed."""
-    return dedup_prints(read_table(spark, base, "ticks"))
+    return stored_once(spark, base)
 
 
 def late_tick_report(spark: SparkSession, base: str, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per date: prints, prints received late, prints without a receive time, and the worst delay."""
-    ticks = dedup_prints(read_table(spark, base, "ticks"), ["date", "time", "recv_ts"])
+    ticks = stored_once(spark, base, ["date", "time", "recv_ts"])
     delay = F.timestamp_diff("MICROSECOND", flow_ops.event_time(), F.col("recv_ts")).cast("double") / F.lit(1e6)
     return (ticks.withColumn("_delay", delay).groupBy("date")
             .agg(F.count(F.lit(1)).alias("n_prints"), F.count_if(F.col("_delay") > late_after).alias("n_late"),
