@@ -28,3 +28,10 @@ def test_tasks_that_remove_copies_keep_their_size(spark, base, monkeypatch):
     sizes = rows_by_task(tick_plans.tick_dedup(spark, base))
     assert len(sizes) == 23 and sum(sizes) == 2000 and max(sizes) < 200
     assert {r.seq for r in tick_plans.tick_dedup(spark, base).collect()} == set(range(2000))
+
+
+def test_valid_prints_keep_their_task_size(spark, base, monkeypatch):
+    monkeypatch.setattr(prints, "ROWS_PER_TASK", 100)
+    sizes = rows_by_task(tick_plans.prints(spark, base, ["date", "code", "time", "seq"]))
+    assert len(sizes) == 23 and sum(sizes) == 1980 and max(sizes) < 200
+    assert sum(r.n_prints for r in tick_plans.approx_active_instruments(spark, base).collect()) == 1980

@@ -44,7 +44,8 @@ ARRAY_COLUMNS = ["date", "code", "time", "seq", "dtype", "price", "volume", "amo
 
 def prints(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
     """Distinct prints with a finite price, limited to ``columns`` when given."""
-    return valid_prints(read_table(spark, base, "ticks"), columns)
+    ticks = read_table(spark, base, "ticks")
+    return valid_prints(ticks, columns, n_tasks=tasks_for(ticks))
 
 
 def stored_once(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
