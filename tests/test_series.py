@@ -176,3 +176,15 @@ def test_copies_are_dropped_inside_the_series(spark, hot):
 def test_lock_records_shuffle_ordinary_prints_once(spark, sf0001):
     plan = tick_plans.lock_records(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_series_ends_take_one_shuffle(spark):
+    """First and last price of series made up for the test, some with prints that lack a time or an arrival id."""
+    rows = [("A", "09:31:00", 5, 3.0), ("A", "09:30:00", 9, 2.0), ("A", "09:30:00", 4, 1.0), ("A", "09:31:00", 7, 4.0),
+            ("A", None, 1, 8.0), ("A", None, 99, 9.0), ("A", "09:30:00", None, 8.0), ("A", "09:31:00", None, 9.0),
+            ("B", "09:30:00", None, 1.0), ("B", "09:31:00", 2, 2.0), ("C", None, 1, 1.0), (None, "10:00:00", 3, 6.0)]
+    prints = spark.createDataFrame([(DAY, *r) for r in rows + rows[:4]], "date DATE, code STRING, time STRING, seq BIGINT, price DOUBLE")
+    ends = series.series_ends(prints)
+    assert ends._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {r.code: (r.open_price, r.close_price) for r in ends.collect()} == {
+        "A": (1.0, 4.0), "B": (None, 2.0), "C": (None, None), None: (6.0, 6.0)}

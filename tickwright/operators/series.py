early_lock_outcomes: find first and last prices of a series in one aggregate

Symptom: early_lock_outcomes shuffled about four times the size of the table it reads.
Evidence: over 5 million ticks (0.08 GB of tables) it wrote 329 MB of shuffle; 128 MB of that were first and last prices for every second of every series, nearly one row for each print.
Fix: series_ends orders prints by time and arrival id together, so each task sends one row for each series instead of one for each second. Prints without a time or arrival id count as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 993 -> 837 s, shuffle 3.66 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.40 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 672 -> 320 MB; at 6 GB of input CPU 5530 -> 4622 s, shuffle 27.58 -> 7.21 GB, spill 0.00 -> 0.00 GB, read 6.24 -> 6.24 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 976 -> 1185 s, shuffle 3.56 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.02 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 672 -> 294 MB.

@@ -243,13 +243,15 @@ def lock_records(prints: DataFrame, spec: SeriesSpec = TICK_SERIES, tolerance: f
 def series_ends(prints: DataFrame, spec: SeriesSpec = TICK_SERIES) -> DataFrame:
     """Per series, the prices of its first and last print: ``open_price`` and ``close_price``.
 
-    Prints of one time are joined first, so a hot series is spread over many tasks and the buffers have fixed width.
+    Each task first reduces its own prints to one row per series, so few rows are shuffled and a hot series is
+    spread over many tasks.  Prints without a time are left out.  At one time, a print without an arrival id
+    counts only when no other has one, and its price is then null, because the order is unknown.
     """
-    last = spec.order[-1]
-    by_time = (prints.groupBy(*spec.keys, spec.time)
-               .agg(F.min_by(spec.price, last).alias("_first"), F.max_by(spec.price, last).alias("_last"))
-               .withColumn("_secs", clock_seconds(F.col(spec.time))))
-    return by_time.groupBy(*spec.keys).agg(F.min_by("_first", "_secs").alias("open_price"), F.max_by("_last", "_secs").alias("close_price"))
+    secs, last = clock_seconds(F.col(spec.time)), F.col(spec.order[-1])
+    price = F.when(last.isNotNull(), F.col(spec.price))
+    rising = F.when(secs.isNotNull(), F.struct(secs, last.isNull(), last))
+    falling = F.when(secs.isNotNull(), F.struct(secs, last))
+    return prints.groupBy(*spec.keys).agg(F.min_by(price, rising).alias("open_price"), F.max_by(price, falling).alias("close_price"))
 
 
 def early_lock_report(locks: DataFrame, date: str = "date", code: str = "code",
