tick_series: shuffle prints once, by series

Symptom: tick_series shuffled every print twice, first to remove copies and then to gather the series.
Evidence: over 5 million ticks (0.08 GB) it wrote 316 MB of shuffle, 152 MB by arrival id and 164 MB of partial arrays by series.
Fix: copies agree in date and code too, so rows are dealt out by series before copies are removed, and the arrays are built in the same tasks. These tasks get fewer rows, because they hold the arrays besides. Series too large for one such task are found by a count and take the former way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 705 -> 470 s, shuffle 3.50 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.64 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 168 -> 268 MB; at 6 GB of input CPU 3663 -> 2695 s, shuffle 22.53 -> 9.22 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 7.21 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 570 -> 436 MB; with hot keys, at 1 GB of input CPU 657 -> 818 s, shuffle 3.42 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 1.18 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 168 -> 201 MB.

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # Rows that a task gets to remove copies from.
 ROWS_PER_TASK = 500_000
+# The same when the task goes on to group its rows, and so holds the groups besides.
+GROUPED_ROWS_PER_TASK = 300_000
 
 
 def finite_price(price: str = "price") -> Column:
@@ -21,30 +23,34 @@ def finite_price(price: str = "price") -> Column:
     return p.isNotNull() & ~F.isnan(p) & (F.abs(p) < F.lit(float("inf")))
 
 
-def tasks_for(table: DataFrame) -> int:
-    """Number of tasks among which to deal out a table: work for every core, and ``ROWS_PER_TASK`` rows each at most on average.
+def tasks_for(table: DataFrame, rows_per_task: int | None = None) -> int:
+    """Number of tasks among which to deal out a table: work for every core, and ``rows_per_task`` each at most on average.
 
-    Spark counts the rows of a Parquet table from the files' footers.
+    The default is ``ROWS_PER_TASK``.  Spark counts the rows of a Parquet table from the files' footers.
     """
-    return max(table.sparkSession.sparkContext.defaultParallelism, table.count() // ROWS_PER_TASK + 1)
+    return max(table.sparkSession.sparkContext.defaultParallelism, table.count() // (rows_per_task or ROWS_PER_TASK) + 1)
 
 
-def dedup_prints(ticks: DataFrame, columns: list[str] | None = None, key: str = "seq", n_tasks: int | None = None) -> DataFrame:
+def dedup_prints(ticks: DataFrame, columns: list[str] | None = None, key: str = "seq", n_tasks: int | None = None,
+                 by: tuple | None = None) -> DataFrame:
     """One row per arrival id; copies of a print are identical rows, so any copy is kept.
 
     With ``columns`` the job keeps only those (plus ``key``) and removes copies with ``distinct``,
     a hash aggregate on fixed columns; without, ``dropDuplicates`` on ``key`` keeps every column.
     ``n_tasks`` share the work (see ``tasks_for``), or as many as the session's shuffles have.
+
+    Rows are dealt out by ``key``, or by the columns ``by``, in which copies agree too.  A job that goes on to group by
+    those columns then needs no other shuffle, but each of its groups must be small enough for one task.
     """
     rows = ticks if columns is None else ticks.select(*dict.fromkeys([*columns, key]))
-    dealt = rows.repartition(n_tasks, key) if n_tasks else rows.repartition(key)
+    dealt = rows.repartition(*([n_tasks] if n_tasks else []), *(by or [key]))
     return dealt.dropDuplicates([key]) if columns is None else dealt.distinct()
 
 
 def valid_prints(ticks: DataFrame, columns: list[str] | None = None, price: str = "price",
-                 key: str = "seq", n_tasks: int | None = None) -> DataFrame:
+                 key: str = "seq", n_tasks: int | None = None, by: tuple | None = None) -> DataFrame:
     """Distinct prints with a finite price: the input of every series and flow calculation.
 
     The price filter runs before the de-duplication shuffle and reaches the Parquet scan.
     """
-    return dedup_prints(ticks.where(finite_price(price)), columns, key, n_tasks)
+    return dedup_prints(ticks.where(finite_price(price)), columns, key, n_tasks, by)

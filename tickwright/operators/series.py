@@ -62,6 +62,11 @@ def _series_tag(keys) -> Column:
     return F.concat_ws(SERIES_TAG_SEPARATOR, *[F.col(k).cast("string") for k in keys])
 
 
+def in_series(tags: list[str], spec: SeriesSpec = TICK_SERIES) -> Column:
+    """True for the rows of the series with these tags (see :func:`find_hot_series`)."""
+    return _series_tag(spec.keys).isin(tags)
+
+
 def find_hot_series(df: DataFrame, spec: SeriesSpec = TICK_SERIES, threshold: int | None = None) -> list[str]:
     """Tags of the series of ``df`` with more than ``threshold`` rows (default ``HOT_SERIES_PRINTS``).
 
@@ -104,7 +109,7 @@ def annotate(prints: DataFrame, spec: SeriesSpec = TICK_SERIES, tolerance: float
         return by_series(prints)
     if len(hot) > MAX_ROUTED_SERIES:
         return by_bucket(prints)
-    is_hot = _series_tag(spec.keys).isin(hot)
+    is_hot = in_series(hot, spec)
     return by_series(prints.where(~is_hot)).unionByName(by_bucket(prints.where(is_hot)))
 
 

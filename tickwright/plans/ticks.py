@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwright.operators import flow as flow_ops
+from tickwright.operators import prints as print_ops
 from tickwright.operators import series as series_ops
 from tickwright.operators.prints import dedup_prints, finite_price, tasks_for, valid_prints
 from tickwright.operators.ranking import with_row_number
@@ -42,10 +43,11 @@ INTERVAL_COLUMNS = ["date", "code", "time", "seq", "dtype", "amount"]
 ARRAY_COLUMNS = ["date", "code", "time", "seq", "dtype", "price", "volume", "amount"]
 
 
-def prints(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
-    """Distinct prints with a finite price, limited to ``columns`` when given."""
+def prints(spark: SparkSession, base: str, columns: list[str] | None = None, by: tuple | None = None) -> DataFrame:
+    """Distinct prints with a finite price, limited to ``columns`` when given; for ``by`` see ``dedup_prints``."""
     ticks = read_table(spark, base, "ticks")
-    return valid_prints(ticks, columns, n_tasks=tasks_for(ticks))
+    n_tasks = tasks_for(ticks, print_ops.GROUPED_ROWS_PER_TASK if by else None)
+    return valid_prints(ticks, columns, n_tasks=n_tasks, by=by)
 
 
 def stored_once(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
@@ -54,9 +56,9 @@ def stored_once(spark: SparkSession, base: str, columns: list[str] | None = None
     return dedup_prints(ticks, columns, n_tasks=tasks_for(ticks))
 
 
-def hot_series(spark: SparkSession, base: str) -> list[str]:
+def hot_series(spark: SparkSession, base: str, threshold: int | None = None) -> list[str]:
     """Series with enough stored rows to be split over many tasks (counted on the raw table)."""
-    return series_ops.find_hot_series(read_table(spark, base, "ticks"))
+    return series_ops.find_hot_series(read_table(spark, base, "ticks"), threshold=threshold)
 
 
 def stored_prints(spark: SparkSession, base: str) -> DataFrame:
@@ -104,8 +106,20 @@ def longest_close_run(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tick_series(spark: SparkSession, base: str) -> DataFrame:
-    """Each instrument-day gathered into one time-ordered array of prints."""
-    return series_ops.series_arrays(prints(spark, base, ARRAY_COLUMNS))
+    """Each instrument-day gathered into one time-ordered array of prints.
+
+    Prints are shuffled once, by series.  Only for a series with more rows than a task should get are copies removed
+    by many tasks first.
+    """
+    large = hot_series(spark, base, print_ops.GROUPED_ROWS_PER_TASK)
+    if len(large) > series_ops.MAX_ROUTED_SERIES:
+        return series_ops.series_arrays(prints(spark, base, ARRAY_COLUMNS))
+    by_series = prints(spark, base, ARRAY_COLUMNS, by=series_ops.TICK_SERIES.keys)
+    if not large:
+        return series_ops.series_arrays(by_series)
+    is_large = series_ops.in_series(large)
+    return (series_ops.series_arrays(by_series.where(~is_large))
+            .unionByName(series_ops.series_arrays(prints(spark, base, ARRAY_COLUMNS).where(is_large))))
 
 
 def tick_price_change(spark: SparkSession, base: str) -> DataFrame:
