limit_lock_report: locks and closing prices share one shuffle of the prints

Symptom: limit_lock_report read and shuffled the same prints twice, once for the lock times and once for the closing prices.
Evidence: over 5 million ticks (0.08 GB of tables) it first wrote and read 300 MB of shuffle; 196 MB written were left once series_ends took one aggregate.
Fix: both sides deal series out alike, so Spark shuffles the prints once and reads them twice. Large series are split over many tasks as before. early_lock_outcomes works the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 958 -> 766 s, shuffle 3.33 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.40 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 673 -> 320 MB; at 6 GB of input CPU 5471 -> 4270 s, shuffle 25.24 -> 7.09 GB, spill 0.00 -> 0.00 GB, read 6.24 -> 6.25 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 917 -> 1163 s, shuffle 3.23 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.02 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 668 -> 294 MB.

@@ -81,7 +81,7 @@ def find_hot_series(df: DataFrame, spec: SeriesSpec = TICK_SERIES, threshold: in
 
 
 def annotate(prints: DataFrame, spec: SeriesSpec = TICK_SERIES, tolerance: float = DEFAULT_TOLERANCE,
-             hot: list[str] | None = None, copies: bool = False) -> DataFrame:
+             hot: list[str] | None = None, copies: bool = False, n_tasks: int | None = None) -> DataFrame:
     """Add series columns to every print.
 
     Added columns: ``pos`` (zero-based position in the series), ``close_price`` (price of the
@@ -95,11 +95,14 @@ def annotate(prints: DataFrame, spec: SeriesSpec = TICK_SERIES, tolerance: float
 
     With ``copies``, ``prints`` may hold identical rows, of which one counts.  Ordinary series drop them
     where they are neighbours, in the sorted series, which saves a shuffle; hot series drop them before their shuffle.
+
+    Ordinary series are dealt out to ``n_tasks``, or to as many as the session's shuffles have.
     """
     if hot is None:
         hot = find_hot_series(prints, spec)
 
     def by_series(rows: DataFrame) -> DataFrame:
+        rows = rows.repartition(n_tasks, *spec.keys) if n_tasks else rows
         return _annotate_by_series(_without_neighbour_copies(rows, spec) if copies else rows, spec, tolerance)
 
     def by_bucket(rows: DataFrame) -> DataFrame:
@@ -239,9 +242,9 @@ def lock_time(longest: DataFrame, spec: SeriesSpec = TICK_SERIES, open_time: str
 
 def lock_records(prints: DataFrame, spec: SeriesSpec = TICK_SERIES, tolerance: float = DEFAULT_TOLERANCE,
                  open_time: str = OPEN_TIME, cap_minutes: float = CAP_MINUTES,
-                 hot: list[str] | None = None, copies: bool = False) -> DataFrame:
+                 hot: list[str] | None = None, copies: bool = False, n_tasks: int | None = None) -> DataFrame:
     """Lock records ``(keys..., lock_time, lock_minutes)``, one per series of ``prints``; see :func:`annotate`."""
-    runs = close_runs(annotate(prints, spec, tolerance, hot, copies), spec)
+    runs = close_runs(annotate(prints, spec, tolerance, hot, copies, n_tasks), spec)
     return lock_time(longest_close_run(runs, spec), spec, open_time, cap_minutes)
 
 

@@ -8,6 +8,8 @@ report, calendar and single-day slice jobs take every stored row as it is.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,6 +63,11 @@ def hot_series(spark: SparkSession, base: str, threshold: int | None = None) ->
     return series_ops.find_hot_series(read_table(spark, base, "ticks"), threshold=threshold)
 
 
+def large_series(spark: SparkSession, base: str) -> list[str]:
+    """Series with more stored rows than a task should get that groups its rows."""
+    return hot_series(spark, base, print_ops.GROUPED_ROWS_PER_TASK)
+
+
 def stored_prints(spark: SparkSession, base: str) -> DataFrame:
     """The series columns of all stored rows with a finite price, copies included."""
     return read_table(spark, base, "ticks").where(finite_price()).select(*SERIES_COLUMNS)
@@ -71,9 +78,16 @@ def annotated(spark: SparkSession, base: str) -> DataFrame:
     return series_ops.annotate(stored_prints(spark, base), hot=hot_series(spark, base), copies=True)
 
 
-def lock_records(spark: SparkSession, base: str) -> DataFrame:
-    """Per series: when its price settled on the close, and the minutes from the open (capped)."""
-    return series_ops.lock_records(stored_prints(spark, base), hot=hot_series(spark, base), copies=True)
+def lock_records(spark: SparkSession, base: str, large: list[str] | None = None) -> DataFrame:
+    """Per series: when its price settled on the close, and the minutes from the open (capped).
+
+    With ``large`` (see ``large_series``) the other series are dealt out as in ``by_series``, so a job that joins
+    the results of both shuffles the prints once and reads them twice.
+    """
+    if large is None:
+        return series_ops.lock_records(stored_prints(spark, base), hot=hot_series(spark, base), copies=True)
+    n_tasks = tasks_for(read_table(spark, base, "ticks"), print_ops.GROUPED_ROWS_PER_TASK)
+    return series_ops.lock_records(stored_prints(spark, base), hot=large, copies=True, n_tasks=n_tasks)
 
 
 def daily_early_locks(spark: SparkSession, base: str) -> DataFrame:
@@ -105,21 +119,23 @@ def longest_close_run(spark: SparkSession, base: str) -> DataFrame:
     return series_ops.longest_close_run(runs)
 
 
-def tick_series(spark: SparkSession, base: str) -> DataFrame:
-    """Each instrument-day gathered into one time-ordered array of prints.
+def by_series(spark: SparkSession, base: str, columns: list[str], reduce: Callable[[DataFrame], DataFrame], large: list[str]) -> DataFrame:
+    """``reduce`` applied to the distinct prints of each series, which are shuffled once, by series.
 
-    Prints are shuffled once, by series.  Only for a series with more rows than a task should get are copies removed
-    by many tasks first.
+    Only for the series named ``large`` (see ``large_series``) are copies removed by many tasks first.
     """
-    large = hot_series(spark, base, print_ops.GROUPED_ROWS_PER_TASK)
     if len(large) > series_ops.MAX_ROUTED_SERIES:
-        return series_ops.series_arrays(prints(spark, base, ARRAY_COLUMNS))
-    by_series = prints(spark, base, ARRAY_COLUMNS, by=series_ops.TICK_SERIES.keys)
+        return reduce(prints(spark, base, columns))
+    whole = prints(spark, base, columns, by=series_ops.TICK_SERIES.keys)
     if not large:
-        return series_ops.series_arrays(by_series)
+        return reduce(whole)
     is_large = series_ops.in_series(large)
-    return (series_ops.series_arrays(by_series.where(~is_large))
-            .unionByName(series_ops.series_arrays(prints(spark, base, ARRAY_COLUMNS).where(is_large))))
+    return reduce(whole.where(~is_large)).unionByName(reduce(prints(spark, base, columns).where(is_large)))
+
+
+def tick_series(spark: SparkSession, base: str) -> DataFrame:
+    """Each instrument-day gathered into one time-ordered array of prints."""
+    return by_series(spark, base, ARRAY_COLUMNS, series_ops.series_arrays, large_series(spark, base))
 
 
 def tick_price_change(spark: SparkSession, base: str) -> DataFrame:
